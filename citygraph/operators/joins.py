@@ -28,3 +28,15 @@ def salted_lookup(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     salted_facts = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
     salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_facts.join(salted_dim, [key, _SALT], how).drop(_SALT)
+
+
+# Largest table broadcast by ``bounded_broadcast``: small lookup tables such as one row per language
+# or per committed snapshot and language.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows; otherwise unchanged, so
+    the join falls back to a shuffle join."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
