@@ -1,0 +1,33 @@
+"""Tables kept as one folder per micro-batch.
+
+A ``foreachBatch`` handler writes what batch ``n`` adds to ``<table>/epoch=<n>/``, overwriting that
+folder when a failed batch is retried with the same id, so a restart neither loses nor double-counts
+rows. Readers take the union of the epochs up to a bound. Spark's streaming checkpoint records which
+batches are committed; these folders hold the maintained state.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
+    """Write one batch's rows of a table; a retried batch replaces its own earlier attempt."""
+    df.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
+
+
+def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of all epochs (or those below ``before``) with their ``epoch`` column."""
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    if not _exists(spark, table):
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(table)
+    return df if before is None else df.where(F.col("epoch") < before)
