@@ -120,17 +120,20 @@ def label_maps(best: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("lang", "text"))).alias("labels"))
 
 
-def linked_label_maps(statements: DataFrame, best: DataFrame, predicate: str,
+def linked_label_maps(statements: DataFrame, best: DataFrame, predicates: dict[str, str],
                       code_predicate: str | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Per city, a map from label tag to the greatest ``(text, entity id, code)`` among the entities it
-    links to through ``predicate``. Only non-empty labels count.
-
-    The link table is skewed (one country holds a large share of cities), so the links meet the
-    per-entity label table through a salted join; the entity table is first reduced to the linked
-    entities, so the salt copies stay small."""
+    """Per city and per link predicate, a map from label tag to the greatest ``(text, entity id,
+    code)`` among the entities the city links to. ``predicates`` maps each link predicate to the name
+    of its output column (for example ``{"P17": "countries", "P131": "regions"}``). Only non-empty
+    labels count.
+
+    All link predicates share one pass: one scan of the links, one lookup of the linked entities'
+    labels and one salted join. The link table is skewed (one country holds a large share of cities),
+    so the links meet the per-entity table through a salted join; that table is first reduced to the
+    linked entities, so the salt copies stay small."""
     links = (
-        statements.where(F.col("predicate") == predicate)
-        .select(fn.entity_id("subject").alias("city_id"), fn.entity_id("object").alias("id"))
+        statements.where(F.col("predicate").isin(list(predicates)))
+        .select(fn.entity_id("subject").alias("city_id"), "predicate", fn.entity_id("object").alias("id"))
         .distinct()
     )
     linked_ids = links.select("id").distinct()
@@ -150,14 +153,36 @@ def linked_label_maps(statements: DataFrame, best: DataFrame, predicate: str,
         dim = dim.join(codes, "id", "left")
     else:
         dim = dim.withColumn("code", F.lit(None).cast("string"))
-    joined = salted_lookup(links, dim, "id", "inner", salts=salts, spread_by=["city_id"])
+    joined = salted_lookup(links, dim, "id", "inner", salts=salts, spread_by=["city_id", "predicate"])
     per_tag = (
-        joined.select("city_id", "id", "code", F.explode("labels").alias("lang", "text"))
-        .groupBy("city_id", "lang")
+        joined.select("city_id", "predicate", "id", "code", F.explode("labels").alias("lang", "text"))
+        .groupBy("city_id", "predicate", "lang")
         .agg(F.max(F.struct("text", "id", "code")).alias("best"))
     )
-    return per_tag.groupBy("city_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "best"))).alias("linked"))
+    maps = [
+        F.map_from_entries(F.collect_list(
+            F.when(F.col("predicate") == p, F.struct("lang", "best")))).alias(name)
+        for p, name in predicates.items()
+    ]
+    return per_tag.groupBy("city_id").agg(*maps)
+
+
+def city_core_facts(statements: DataFrame, cls: str = CITY_CLASS) -> DataFrame:
+    """One row per city with a valid point: its greatest point and greatest usable population.
+
+    Class, point and population statements are read in one scan and reduced in one aggregation by
+    city id, each fact through a conditional maximum."""
+    rows = statements.where(F.col("predicate").isin(INSTANCE_OF, COORDINATES, POPULATION))
+    pred, lat, lon = F.col("predicate"), fn.point_lat("object"), fn.point_lon("object")
+    agg = rows.groupBy(fn.entity_id("subject").alias("city_id")).agg(
+        F.max(F.when((pred == INSTANCE_OF) & (fn.entity_id("object") == cls), F.lit(True))).alias("is_city"),
+        F.max(F.when((pred == COORDINATES) & lat.isNotNull(),
+                     F.struct(lat.alias("latitude"), lon.alias("longitude")))).alias("p"),
+        F.max(F.when(pred == POPULATION, fn.parse_count("object"))).alias("population"),
+    )
+    return agg.where(F.col("is_city") & F.col("p").isNotNull()).select(
+        "city_id", F.col("p.latitude").alias("latitude"), F.col("p.longitude").alias("longitude"),
+        "population")
 
 
 def _pick(m: Column, language: Column, fallback: str) -> Column:
@@ -172,17 +197,12 @@ def city_facts(statements: DataFrame, languages: Sequence[str], fallback: str =
     tags = label_tags(languages, fallback)
     best = best_labels(statements, tags)
     names = label_maps(best).withColumnRenamed("id", "city_id").withColumnRenamed("labels", "names")
-    countries = linked_label_maps(statements, best, COUNTRY, code_predicate, salts) \
-        .withColumnRenamed("linked", "countries")
-    regions = linked_label_maps(statements, best, LOCATED_IN, None, salts) \
-        .withColumnRenamed("linked", "regions")
+    linked = linked_label_maps(statements, best, {COUNTRY: "countries", LOCATED_IN: "regions"},
+                               code_predicate, salts)
     return (
-        city_ids(statements)
-        .join(city_points(statements), "city_id")
+        city_core_facts(statements)
         .join(names, "city_id")
-        .join(city_population(statements), "city_id", "left")
-        .join(countries, "city_id", "left")
-        .join(regions, "city_id", "left")
+        .join(linked, "city_id", "left")
     )
 
 
@@ -233,7 +253,7 @@ def core(statements: DataFrame, languages: Sequence[str], fallback: str = FALLBA
     tags = label_tags(languages, fallback)
     names = label_maps(best_labels(statements, tags)).withColumnRenamed("id", "city_id") \
         .withColumnRenamed("labels", "names")
-    facts = city_ids(statements).join(city_points(statements), "city_id").join(names, "city_id")
+    facts = city_core_facts(statements).drop("population").join(names, "city_id")
     langs = F.array(*[F.lit(x) for x in languages])
     has_name = F.filter(
         langs,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from citygraph import schemas
 from citygraph.operators.joins import bounded_broadcast
-from citygraph.sources.tables import read_table
+from citygraph.sources.tables import by_language_ranges, read_table
 
 KEY = ["language", "city_id"]
 
@@ -112,9 +112,8 @@ class SnapshotStore:
         if not self.root:
             raise ValueError("this store has no folder to write to")
         path = f"{self.root}/data/snapshot_id={snapshot_id}"
-        (rows.select(*[c for c in schemas.CITY_COLUMNS])
-         .sortWithinPartitions("language", "city_id")
-         .write.mode("errorifexists").partitionBy("language").parquet(path))
+        by_language_ranges(rows.select(*schemas.CITY_COLUMNS)) \
+            .write.mode("errorifexists").partitionBy("language").parquet(path)
         return path
 
     def commit(self, snapshot_id: int, fetched_at: dt.datetime) -> DataFrame:

@@ -42,3 +42,11 @@ def language_list(languages: DataFrame) -> list[str]:
 
 def languages(spark: SparkSession, root: str) -> list[str]:
     return language_list(read_table(spark, root, "language_codes"))
+
+
+def by_language_ranges(cities: DataFrame) -> DataFrame:
+    """City rows arranged for a write partitioned by language: a rebalancing shuffle on language, which
+    adaptive execution coalesces (small languages share a task) and splits (a large language spreads
+    over several tasks), so each task writes few files and no task holds a whole large language;
+    files are sorted in export order."""
+    return cities.hint("rebalance", "language").sortWithinPartitions("language", "city_id")
