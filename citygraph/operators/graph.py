@@ -120,37 +120,42 @@ def label_maps(best: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("lang", "text"))).alias("labels"))
 
 
-def linked_label_maps(statements: DataFrame, best: DataFrame, predicates: dict[str, str],
-                      code_predicate: str | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Per city and per link predicate, a map from label tag to the greatest ``(text, entity id,
-    code)`` among the entities the city links to. ``predicates`` maps each link predicate to the name
-    of its output column (for example ``{"P17": "countries", "P131": "regions"}``). Only non-empty
-    labels count.
-
-    All link predicates share one pass: one scan of the links, one lookup of the linked entities'
-    labels and one salted join. The link table is skewed (one country holds a large share of cities),
-    so the links meet the per-entity table through a salted join; that table is first reduced to the
-    linked entities, so the salt copies stay small."""
-    links = (
+LINKS = {COUNTRY: "countries", LOCATED_IN: "regions"}
+
+
+def link_rows(statements: DataFrame, predicates: Sequence[str] = tuple(LINKS)) -> DataFrame:
+    """Distinct ``(city_id, predicate, id)`` links of every subject through the given predicates."""
+    return (
         statements.where(F.col("predicate").isin(list(predicates)))
         .select(fn.entity_id("subject").alias("city_id"), "predicate", fn.entity_id("object").alias("id"))
         .distinct()
     )
-    linked_ids = links.select("id").distinct()
-    entity_labels = (
-        best.where(F.col("text") != "")
-        .join(linked_ids, "id", "left_semi")
+
+
+def code_rows(statements: DataFrame, code_predicate: str) -> DataFrame:
+    """The greatest non-blank stripped code of every entity."""
+    return (
+        statements.where(F.col("predicate") == code_predicate)
+        .select(fn.entity_id("subject").alias("id"), fn.strip("object").alias("code"))
+        .where(F.col("code") != "")
+        .groupBy("id").agg(F.max("code").alias("code"))
     )
-    dim = label_maps(entity_labels)
-    if code_predicate:
-        codes = (
-            statements.where(F.col("predicate") == code_predicate)
-            .select(fn.entity_id("subject").alias("id"), fn.strip("object").alias("code"))
-            .where(F.col("code") != "")
-            .join(linked_ids, "id", "left_semi")
-            .groupBy("id").agg(F.max("code").alias("code"))
-        )
-        dim = dim.join(codes, "id", "left")
+
+
+def linked_label_maps(links: DataFrame, best: DataFrame, codes: DataFrame | None,
+                      predicates: dict[str, str] = LINKS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Per city and per link predicate, a map from label tag to the greatest ``(text, entity id,
+    code)`` among the entities the city links to. ``predicates`` maps each link predicate to the name
+    of its output column. Only non-empty labels count.
+
+    All link predicates share one pass: one lookup of the linked entities' labels and one salted join.
+    The link table is skewed (one country holds a large share of cities), so the links meet the
+    per-entity table through a salted join; that table is first reduced to the linked entities, so the
+    salt copies stay small."""
+    linked_ids = links.select("id").distinct()
+    dim = label_maps(best.where(F.col("text") != "").join(linked_ids, "id", "left_semi"))
+    if codes is not None:
+        dim = dim.join(codes.join(linked_ids, "id", "left_semi"), "id", "left")
     else:
         dim = dim.withColumn("code", F.lit(None).cast("string"))
     joined = salted_lookup(links, dim, "id", "inner", salts=salts, spread_by=["city_id", "predicate"])
@@ -167,24 +172,34 @@ def linked_label_maps(statements: DataFrame, best: DataFrame, predicates: dict[s
     return per_tag.groupBy("city_id").agg(*maps)
 
 
-def city_core_facts(statements: DataFrame, cls: str = CITY_CLASS) -> DataFrame:
-    """One row per city with a valid point: its greatest point and greatest usable population.
+def subject_core(statements: DataFrame, cls: str = CITY_CLASS) -> DataFrame:
+    """Per subject id: whether it is a city, its greatest valid point and greatest usable population.
 
     Class, point and population statements are read in one scan and reduced in one aggregation by
-    city id, each fact through a conditional maximum."""
+    subject id, each fact through a conditional maximum. Every column is a maximum, so tables of this
+    shape from separate batches merge by taking the maximum again."""
     rows = statements.where(F.col("predicate").isin(INSTANCE_OF, COORDINATES, POPULATION))
     pred, lat, lon = F.col("predicate"), fn.point_lat("object"), fn.point_lon("object")
-    agg = rows.groupBy(fn.entity_id("subject").alias("city_id")).agg(
+    return rows.groupBy(fn.entity_id("subject").alias("city_id")).agg(
         F.max(F.when((pred == INSTANCE_OF) & (fn.entity_id("object") == cls), F.lit(True))).alias("is_city"),
         F.max(F.when((pred == COORDINATES) & lat.isNotNull(),
                      F.struct(lat.alias("latitude"), lon.alias("longitude")))).alias("p"),
         F.max(F.when(pred == POPULATION, fn.parse_count("object"))).alias("population"),
     )
-    return agg.where(F.col("is_city") & F.col("p").isNotNull()).select(
+
+
+def core_to_cities(core: DataFrame) -> DataFrame:
+    """Cities with a valid point from a :func:`subject_core` table."""
+    return core.where(F.col("is_city") & F.col("p").isNotNull()).select(
         "city_id", F.col("p.latitude").alias("latitude"), F.col("p.longitude").alias("longitude"),
         "population")
 
 
+def city_core_facts(statements: DataFrame, cls: str = CITY_CLASS) -> DataFrame:
+    """One row per city with a valid point: its greatest point and greatest usable population."""
+    return core_to_cities(subject_core(statements, cls))
+
+
 def _pick(m: Column, language: Column, fallback: str) -> Column:
     """The entry of the requested language, else the fallback's."""
     return F.coalesce(F.try_element_at(m, language), F.try_element_at(m, F.lit(fallback)))
@@ -194,16 +209,18 @@ def city_facts(statements: DataFrame, languages: Sequence[str], fallback: str =
                code_predicate: str | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
     """One row per city with a valid point and an accepted label, holding every language-free fact
     and the per-tag maps the fan-out picks from. All inputs are keyed by ``city_id``."""
-    tags = label_tags(languages, fallback)
-    best = best_labels(statements, tags)
+    best = best_labels(statements, label_tags(languages, fallback))
+    codes = code_rows(statements, code_predicate) if code_predicate else None
+    return assemble_facts(subject_core(statements), best, link_rows(statements), codes, salts)
+
+
+def assemble_facts(core: DataFrame, best: DataFrame, links: DataFrame, codes: DataFrame | None,
+                   salts: int = DEFAULT_SALTS) -> DataFrame:
+    """City facts from the four per-key fact tables: :func:`subject_core`, :func:`best_labels`,
+    :func:`link_rows` and :func:`code_rows` (or None)."""
     names = label_maps(best).withColumnRenamed("id", "city_id").withColumnRenamed("labels", "names")
-    linked = linked_label_maps(statements, best, {COUNTRY: "countries", LOCATED_IN: "regions"},
-                               code_predicate, salts)
-    return (
-        city_core_facts(statements)
-        .join(names, "city_id")
-        .join(linked, "city_id", "left")
-    )
+    linked = linked_label_maps(links, best, codes, LINKS, salts)
+    return core_to_cities(core).join(names, "city_id").join(linked, "city_id", "left")
 
 
 def fan_out(facts: DataFrame, languages: Sequence[str], fallback: str = FALLBACK_LANGUAGE) -> DataFrame:

@@ -267,14 +267,15 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
 
     def handle(batch, epoch):
         calls.append(epoch)
-        sg.apply_batch(spark, batch, epoch, out, langs)
+        sg.apply_batch(spark, batch, epoch, out, langs, compact_every=2)
 
     q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt) \
         .trigger(processingTime="0 seconds").start()
     while len(calls) < 2:
         q.awaitTermination(0.2)
     q.stop()
-    sg.run_gazetteer(spark, sg.statement_stream(spark, str(src), max_files_per_trigger=1), out, langs, ckpt)
+    sg.run_gazetteer(spark, sg.statement_stream(spark, str(src), max_files_per_trigger=1), out, langs, ckpt,
+                     compact_every=2)
     got = sorted(tuple(r) for r in sg.current_rows(spark, out).collect())
     expected = sorted(tuple(r) for r in gop.extract_cities(st, langs).collect())
     assert got == expected
