@@ -305,3 +305,18 @@ def test_store_ignores_unfinished_folders(spark, sf001, tmp_path):
     store.write(graph.extract_cities(spark, sf001), n)
     assert sorted(tuple(r) for r in store.latest().collect()) == before
     assert store.next_id() == n + 1
+
+
+def test_languages_beyond_the_document_bound_go_to_json_lines(spark, sf001, tmp_path):
+    cities = graph.extract_cities(spark, sf001)
+    counts = {r["language"]: r["count"] for r in cities.groupBy("language").count().collect()}
+    bound = sorted(counts.values())[-3]
+    docs, manifest = documents.export(spark, cities, str(tmp_path / "out"), max_records=bound - 1)
+    rows = {r["language"]: r for r in docs.collect()}
+    large = {k for k, n in counts.items() if n > bound - 1}
+    assert large and all(rows[k]["body"] is None and rows[k]["file_name"].endswith(".jsonl") for k in large)
+    assert all(rows[k]["body"] is not None for k in set(counts) - large)
+    written = spark.read.json(str(tmp_path / "out" / "_lines"))
+    assert {r["language"]: r["count"] for r in written.groupBy("language").count().collect()} == \
+        {k: counts[k] for k in large}
+    assert manifest.first()["total_records"] == sum(counts.values())
