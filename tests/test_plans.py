@@ -18,3 +18,31 @@ def test_extract_plan_stays_native(spark, sf001):
         assert bad not in text, bad
     assert "PushedFilters: [IsNotNull(predicate), EqualTo(predicate," in text
     assert "loaded_at" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def _jobs():
+    import inspect
+
+    from citygraph.plans import graph as g
+    from citygraph.plans import quality, replies, reports, snapshots
+
+    for mod in (g, quality, replies, reports, snapshots):
+        for name, f in inspect.getmembers(mod, inspect.isfunction):
+            if f.__module__ == mod.__name__ and not name.startswith("_") and name != "write_city_table":
+                yield name, f
+
+
+def test_no_job_plans_python_or_pair_joins(spark, sf001):
+    bad = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+    for name, job in _jobs():
+        text = plan_text(job(spark, sf001))
+        for b in bad:
+            assert b not in text, (name, b)
+
+
+def test_top_cities_limit_runs_before_the_shuffle(spark, sf001):
+    from citygraph.plans import reports
+
+    df = reports.top_cities_by_population(spark, sf001)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text
