@@ -55,19 +55,6 @@ def reply_csv_schema(kind: str) -> T.StructType:
 
 DOCUMENTS = _struct(("doc_path", S), ("language", S), ("exported_at", TS), ("body", S))
 
-# A parsed document body, covering both metadata envelopes. Record fields are read as text so that a
-# value of the wrong type is seen and rejected rather than silently nulled.
-RAW_RECORD = _struct(*[(n, S) for n in CITY_COLUMNS])
-DOCUMENT_BODY = T.StructType([
-    T.StructField("metadata", _struct(
-        ("language", S), ("fetched_at", S), ("generated_at", S), ("source", S), ("tool", S),
-        ("tool_version", S), ("total_records", S))),
-    T.StructField("cities", T.ArrayType(T.StringType())),
-])
-
-MANIFEST_ENTRY = _struct(("file", S), ("record_count", L), ("fetched_at", S),
-                         ("published", T.BooleanType()))
-
 TABLES = {
     "kg_statements": STATEMENTS,
     "core_rows": reply_schema("core"),

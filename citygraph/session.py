@@ -7,7 +7,6 @@ the session and never replaced. Only a local session without one gets a fresh fo
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 

@@ -234,3 +234,15 @@ def test_snapshot_tags_move_per_language(spark, tmp_path):
     previous = {r["language"]: r["snapshot_id"] for r in store.previous().collect()}
     assert latest == {"en": 3, "de": 2} and previous == {"en": 2, "de": 1}
     assert store.next_id() == 5
+
+
+def test_key_sets_partition_the_union(spark):
+    old = city(spark, [("Q1", "A", 1.0, 2.0, None, None), ("Q2", "A", 1.0, 2.0, None, None)])
+    new = city(spark, [("Q2", "B", 1.0, 2.0, None, None), ("Q3", "B", 1.0, 2.0, None, None)])
+    keys = {r["city_id"] for r in merge.all_keys(old, new).collect()}
+    added = {r["city_id"] for r in merge.only_in(new, old).collect()}
+    retained = {r["city_id"] for r in merge.only_in(old, new).collect()}
+    both = {r["city_id"] for r in merge.in_both(new, old).collect()}
+    assert keys == {"Q1", "Q2", "Q3"} and added == {"Q3"} and retained == {"Q1"} and both == {"Q2"}
+    assert {r["city_id"]: r["status"] for r in merge.key_diff(old, new).collect()} == \
+        {"Q1": "retained", "Q2": "updated", "Q3": "added"}
