@@ -233,13 +233,21 @@ def test_backfill_keeps_the_latest_document_per_city(spark, sf001):
     assert set(keys) == loaded
 
 
-def test_restart_gives_the_rows_of_one_clean_refresh(spark, sf001):
+def test_rerun_after_a_stop_gives_the_rows_of_one_clean_refresh(spark, sf001, tmp_path):
+    from citygraph.operators import graph as g
+    from citygraph.sources.tables import languages, statements
+
     clean = {tuple(r)[1:] for r in jobs.refresh_snapshot(spark, sf001).collect()}
-    restarted = jobs.restart_refresh(spark, sf001).collect()
-    assert {tuple(r)[1:] for r in restarted} == clean
-    top = duck(sf001, "SELECT greatest((SELECT max(snapshot_id) FROM city_snapshots), "
-                      "(SELECT max(snapshot_id) FROM snapshot_runs))")[0][0]
-    assert {r["snapshot_id"] for r in restarted} == {top + 2}
+    store = SnapshotStore.over_tables(spark, sf001, str(tmp_path / "store"))
+    fresh = g.extract_cities(statements(spark, sf001), languages(spark, sf001)).checkpoint()
+    # A stopped run, staged by the test: merged rows written, run log never appended.
+    stopped = store.next_id()
+    store.write(jobs.merged_rows(store, fresh), stopped)
+    n, written = jobs.refresh(spark, store, fresh, str(tmp_path / "out"))
+    assert n == stopped + 1
+    assert {tuple(r)[1:] for r in written.collect()} == clean
+    n2, again = jobs.refresh(spark, store, fresh, str(tmp_path / "out2"))
+    assert {tuple(r)[1:] for r in again.collect()} == clean
 
 
 def test_refresh_writes_documents_and_a_published_manifest(spark, sf001):
