@@ -218,9 +218,12 @@ def assemble_facts(core: DataFrame, best: DataFrame, links: DataFrame, codes: Da
                    salts: int = DEFAULT_SALTS) -> DataFrame:
     """City facts from the four per-key fact tables: :func:`subject_core`, :func:`best_labels`,
     :func:`link_rows` and :func:`code_rows` (or None)."""
-    names = label_maps(best).withColumnRenamed("id", "city_id").withColumnRenamed("labels", "names")
-    linked = linked_label_maps(links, best, codes, LINKS, salts)
-    return core_to_cities(core).join(names, "city_id").join(linked, "city_id", "left")
+    cities = core_to_cities(core)
+    city_labels = best.join(cities.select(F.col("city_id").alias("id")), "id", "left_semi")
+    names = label_maps(city_labels).withColumnRenamed("id", "city_id").withColumnRenamed("labels", "names")
+    linked = linked_label_maps(links.join(cities.select("city_id"), "city_id", "left_semi"),
+                               best, codes, LINKS, salts)
+    return cities.join(names, "city_id").join(linked, "city_id", "left")
 
 
 def fan_out(facts: DataFrame, languages: Sequence[str], fallback: str = FALLBACK_LANGUAGE) -> DataFrame:
