@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygraph.operators import audits, merge, reports
+from citygraph.operators import audits, graph, merge, reports
 from citygraph.sources.snapshots import SnapshotStore, committed_rows, one_row_per_key
-from citygraph.sources.tables import read_table
+from citygraph.sources.tables import languages, read_table, statements
 
 
 def _store(spark: SparkSession, root: str) -> SnapshotStore:
@@ -63,6 +63,16 @@ def snapshot_field_changes(spark: SparkSession, root: str) -> DataFrame:
     return merge.field_changes(old.drop("snapshot_id"), new.drop("snapshot_id"))
 
 
+def stale_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities each language's latest snapshot keeps that the current statements no longer give.
+
+    A merge never deletes, so a city that lost its class, point or label stays in the store; this
+    lists them for review, for the languages the extract covers."""
+    fresh = graph.extract_cities(statements(spark, root), languages(spark, root))
+    latest = merge.in_scope(_store(spark, root).latest(), fresh)
+    return merge.only_in(latest, fresh).select("language", "city_id", "city_name", "snapshot_id")
+
+
 def unfinished_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return audits.unfinished_snapshots(read_table(spark, root, "city_snapshots"),
                                        read_table(spark, root, "snapshot_runs"))
