@@ -246,3 +246,30 @@ def test_key_sets_partition_the_union(spark):
     assert keys == {"Q1", "Q2", "Q3"} and added == {"Q3"} and retained == {"Q1"} and both == {"Q2"}
     assert {r["city_id"]: r["status"] for r in merge.key_diff(old, new).collect()} == \
         {"Q1": "retained", "Q2": "updated", "Q3": "added"}
+
+
+def test_gazetteer_from_saved_reply_files(spark, tmp_path):
+    from citygraph.plans.replies import assemble_from_files
+
+    # Saved replies made up for the test: two languages, a later blank value and an unknown city.
+    files = {
+        "core/language=en/part-0.csv": f"city,label,lat,lon\r\n{E}Q1,Munich,48.1,11.5\r\n{E}Q2,Köln,50.9,6.9\r\n",
+        "core/language=de/part-0.csv": f"city,label,lat,lon\n{E}Q1,München,48.1,11.5\n",
+        "country/language=en/part-0.csv": f"city,countryLabel\n{E}Q1,Germany\n{E}Q1,\n{E}Q9,Nowhere\n",
+        "country/language=de/part-0.csv": f"city,countryLabel\n{E}Q1,Deutschland\n",
+        "population/language=en/part-0.csv": f"city,pop\n{E}Q1,1.5e6\n{E}Q2,n/a\n",
+        "population/language=de/part-0.csv": "city,pop\n",
+        "admin/language=en/part-0.csv": f"city,adminLabel\n{E}Q2,NRW\n",
+        "admin/language=de/part-0.csv": "city,adminLabel\n",
+    }
+    for name, text in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode("utf-8"))
+    got = {(r["language"], r["city_id"]): (r["city_name"], r["country"], r["admin_region"], r["population"])
+           for r in assemble_from_files(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("en", "Q1"): ("Munich", "Germany", None, 1500000),
+        ("en", "Q2"): ("Köln", None, "NRW", None),
+        ("de", "Q1"): ("München", "Deutschland", None, None),
+    }
