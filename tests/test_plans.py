@@ -28,7 +28,8 @@ def _jobs():
 
     for mod in (g, quality, replies, reports, snapshots):
         for name, f in inspect.getmembers(mod, inspect.isfunction):
-            if f.__module__ == mod.__name__ and not name.startswith("_") and name != "write_city_table":
+            if f.__module__ == mod.__name__ and not name.startswith("_") \
+                    and name not in ("write_city_table", "assemble_from_files"):
                 yield name, f
 
 
