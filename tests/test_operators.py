@@ -273,3 +273,13 @@ def test_gazetteer_from_saved_reply_files(spark, tmp_path):
         ("en", "Q2"): ("Köln", None, "NRW", None),
         ("de", "Q1"): ("München", "Deutschland", None, None),
     }
+
+
+def test_refresh_scope_counts_a_committed_snapshot_without_rows(spark):
+    fresh = city(spark, [("Q1", "A", 1.0, 2.0, None, None)])
+    fresh = fresh.unionByName(fresh.withColumn("language", F.lit("de")))
+    stored = city(spark, [("Q1", "A", 1.0, 2.0, None, None)]).withColumn("language", F.lit("fr"))
+    committed = spark.createDataFrame([("fr",), ("de",), ("it",)], "language string")
+    got = {r["language"]: (r["action"], r["fresh_rows"], r["stored_rows"])
+           for r in merge.refresh_scope(fresh, stored, committed).collect()}
+    assert got == {"en": ("fresh", 1, 0), "de": ("merge", 1, 0), "fr": ("skip", 0, 1), "it": ("skip", 0, 0)}
