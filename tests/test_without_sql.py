@@ -328,3 +328,17 @@ def test_languages_beyond_the_document_bound_go_to_json_lines(spark, sf001, tmp_
     assert {r["language"]: r["count"] for r in written.groupBy("language").count().collect()} == \
         {k: counts[k] for k in large}
     assert manifest.first()["total_records"] == sum(counts.values())
+
+
+def test_jobs_read_ingested_statements_with_partition_pruning(spark, sf001, tmp_path):
+    from citygraph.operators import graph as g
+    from citygraph.sources.tables import languages, statements
+
+    out = str(tmp_path / "ingested")
+    jobs.ingest(spark, statements(spark, sf001), out)
+    langs = languages(spark, sf001)
+    ingested = statements(spark, out)
+    assert sorted(tuple(r) for r in g.extract_cities(ingested, langs).collect()) == \
+        sorted(tuple(r) for r in g.extract_cities(statements(spark, sf001), langs).collect())
+    plan = g.city_entities(ingested)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(predicate" in plan
