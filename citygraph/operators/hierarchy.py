@@ -58,6 +58,21 @@ def region_city_counts(spark: SparkSession, statements: DataFrame, salts: int =
         F.count_if(F.col("depth") == 1).alias("direct"), F.count(F.lit(1)).alias("total"))
 
 
+def region_name_coverage(spark: SparkSession, statements: DataFrame, cities: DataFrame,
+                         salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Per region and language: the gazetteer's cities below the region at any depth, how many of
+    them carry a region name, and that share.
+
+    The ancestry pairs of cities join the gazetteer rows on the city id, a key unique per language,
+    so no key is hot on either side; the counts are partial aggregates before the shuffle on
+    (region, language), so a region holding a third of all cities never reaches one task whole."""
+    anc = ancestry(spark, statements, salts).select(F.col("entity_id").alias("city_id"), "ancestor_id")
+    rows = cities.select("language", "city_id", F.col("admin_region").isNotNull().alias("named"))
+    counts = anc.join(rows, "city_id").groupBy(F.col("ancestor_id").alias("region_id"), "language").agg(
+        F.count(F.lit(1)).alias("cities"), F.count_if("named").alias("named_cities"))
+    return counts.withColumn("share", F.col("named_cities") / F.col("cities"))
+
+
 def country_consistency(statements: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Cities with a country and a region with countries, where the two sets share no id."""
     cities = graph.city_ids(statements)

@@ -77,5 +77,11 @@ def region_city_counts(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.region_city_counts(spark, statements(spark, root))
 
 
+def region_name_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How well each region's cities carry a region name in each language of the gazetteer."""
+    st = statements(spark, root)
+    return hierarchy.region_name_coverage(spark, st, graph.extract_cities(st, languages(spark, root)))
+
+
 def country_consistency(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.country_consistency(statements(spark, root))
