@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citygraph import functions as fn
 from citygraph import schemas
 from citygraph.operators import documents as docops
-from citygraph.operators import graph, merge, replies
+from citygraph.operators import graph, hierarchy, merge, replies
 from citygraph.sources import documents as docsrc
 from citygraph.sources.replies import read_reply_csv
 from citygraph.sources.snapshots import SnapshotStore
@@ -86,6 +86,24 @@ def test_repeated_statements_change_nothing(spark):
     assert once == twice
 
 
+def test_region_name_coverage_counts_each_city_once_per_region(spark):
+    # Two regions on a located-in cycle, one region named only in French, repeated statements.
+    rows = [
+        (E + "Q1", "P31", E + "Q515", None), (E + "Q1", "P625", "Point(1 1)", None),
+        (E + "Q1", "label", "One", "en"), (E + "Q1", "P131", E + "R1", None),
+        (E + "Q2", "P31", E + "Q515", None), (E + "Q2", "P625", "Point(2 2)", None),
+        (E + "Q2", "label", "Two", "en"), (E + "Q2", "P131", E + "R2", None),
+        (E + "R1", "P131", E + "R2", None), (E + "R2", "P131", E + "R1", None),
+        (E + "R1", "label", "Région", "fr"), (E + "R2", "label", "Region", "en"),
+    ]
+    st = statements(spark, rows * 2)
+    cities = graph.extract_cities(st, ["en", "fr"])
+    got = {(r["region_id"], r["language"]): (r["cities"], r["named_cities"], r["share"])
+           for r in hierarchy.region_name_coverage(spark, st, cities).collect()}
+    assert got == {("R1", "en"): (2, 1, 0.5), ("R2", "en"): (2, 1, 0.5),
+                   ("R1", "fr"): (2, 2, 1.0), ("R2", "fr"): (2, 2, 1.0)}
+
+
 def core_rows(spark):
     # Reply rows made up for the test: repeats, blanks, a bare id and bad coordinates.
     data = [
