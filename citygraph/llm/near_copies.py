@@ -11,10 +11,8 @@ bounded size. Equal sets are represented by one document throughout. No set goes
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygraph.llm.components import components
-from citygraph.llm.words import mix, shingle_set, signed
+from citygraph.llm.words import mix, shingle_sets, signed
 from citygraph.operators.joins import salted_lookup
 from citygraph.session import checkpoint_root
 
@@ -41,46 +39,59 @@ def size_bands(percent: int) -> tuple[int, ...]:
     return tuple(lows)
 
 
-def signatures(shingles: np.ndarray, percent: int, parts: int = 2, omit: int = 1) -> np.ndarray:
-    """Signatures of a set such that any two sets of at least ``percent`` % similarity share one."""
-    lows, size = size_bands(percent), len(shingles)
-    if not size:
-        return np.empty(0, np.uint64)
-    own, found = bisect_right(lows, size) - 1, []
+def _members(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of adjoining sets, and the number of the set each belongs to, such that any two sets of
+    at least ``percent`` % similarity share one.
+
+    Each group has two partitions, and the subsets leave out one of them."""
+    lows, starts = np.array(size_bands(percent)), np.cumsum(sizes) - sizes
+    own = np.searchsorted(lows, sizes, "right") - 1
     # A partner can be larger, so a set near the upper end of its band also takes part in the next.
-    for band in (own, own + 1) if 100 * size >= percent * lows[own + 1] else (own,):
-        differ = 2 * (lows[band + 1] - 1) * (100 - percent) // (100 + percent)
-        if differ == 0:
-            found.append(mix(mix(shingles).sum(keepdims=True), band))
-            continue
-        groups = differ // (omit + 1) + 1
-        spare = groups // 50
-        groups, family, disturbed = groups + spare, 0, spare + 1
-        while disturbed > spare:
-            family += 1
-            cell = (mix(shingles, family) % np.uint64(groups * parts)).astype(np.int64)
-            content = np.zeros(groups * parts, np.uint64)
-            np.add.at(content, cell, mix(shingles, -family))
-            content = mix(content + np.arange(groups * parts, dtype=np.uint64), band).reshape(groups, parts)
-            filled = np.bincount(cell, minlength=groups * parts).reshape(groups, parts)
-            whole = np.ones(groups, bool)
-            for number, subset in enumerate(combinations(range(parts), parts - omit)):
-                some = filled[:, subset].sum(1) > 0
-                whole &= some
-                found.append(mix(content[:, subset].sum(1)[some], 100 * family + number))
-            disturbed = groups - int(whole.sum())
-    return np.concatenate(found)
+    filled, high = np.flatnonzero(sizes), np.flatnonzero((sizes > 0) & (100 * sizes >= percent * lows[own + 1]))
+    owner, band = np.concatenate([filled, high]), np.concatenate([own[filled], own[high] + 1])
+    differ = 2 * (lows[band + 1] - 1) * (100 - percent) // (100 + percent)
+    groups = differ // 2 + 1
+    spare = np.where(differ, groups // 8, 0)
+    groups += spare
+    found, owners, family = [], [], 0
+    equal = differ == 0
+    if equal.any():
+        at = owner[equal]
+        ends = np.append(0, np.cumsum(sizes[at]))[:-1]
+        found.append(mix(np.add.reduceat(mix(shingles[_members(starts[at], sizes[at])]), ends) + mix(band[equal].astype(np.uint64))))
+        owners.append(at)
+    left = np.flatnonzero(~equal)
+    while len(left):
+        family += 1
+        at, cells = owner[left], 2 * groups[left]
+        first = np.cumsum(cells) - cells
+        elements, each = shingles[_members(starts[at], sizes[at])], sizes[at]
+        cell = (mix(elements, family) % np.repeat(cells, each).astype(np.uint64)).astype(np.int64) + np.repeat(first, each)
+        content, some = np.zeros(cells.sum(), np.uint64), np.zeros(cells.sum(), bool)
+        np.add.at(content, cell, mix(elements, -family))
+        some[cell] = True
+        place = np.arange(len(content)) - np.repeat(first, cells) + (np.repeat(band[left], cells) << 40)
+        found.append(mix(content + mix(place.astype(np.uint64), family))[some])
+        owners.append(np.repeat(at, cells)[some])
+        empty = np.add.reduceat((~(some[::2] & some[1::2])).astype(np.int64), first // 2)
+        left = left[empty > spare[left]]
+    return np.concatenate([np.empty(0, np.uint64), *found]), np.concatenate([np.empty(0, np.int64), *owners])
 
 
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.zeros((3, batch.num_rows), np.uint64)
-            for i, text in enumerate(batch.column(1)):
-                shingles = shingle_set(text.as_py(), size)
-                rows[:, i] = len(shingles), mix(shingles, 1).sum(), mix(shingles, 2).sum()
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, signed(rows))],
-                                             ["doc_id", "n_shingles", "digest_1", "digest_2"])
+            for rows, shingles, sizes in shingle_sets(batch.column(1), size):
+                sums = [np.append(np.uint64(0), np.cumsum(mix(shingles, seed))) for seed in (1, 2)]
+                ends = np.cumsum(sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[rows.start:rows.stop], pa.array(sizes), *(pa.array(signed(s[ends] - s[ends - sizes])) for s in sums)],
+                    ["doc_id", "n_shingles", "digest_1", "digest_2"])
     return describe
 
 
@@ -89,29 +100,31 @@ def _sign(size: int, percent: int):
     further document of it, already tied to that smallest one and spread by a key of its own."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [signatures(shingle_set(t.as_py(), size), percent) for t in batch.column(1)]
-            docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s in each])
-            keys = np.concatenate([np.empty(0, np.uint64), *each])
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            each = [(keys, ids[rows.start + owners]) for rows, shingles, sizes in shingle_sets(batch.column(1), size)
+                    for keys, owners in [signatures(shingles, sizes, percent)]]
+            keys, docs = map(np.concatenate, zip(*each))
             order = np.lexsort((docs, keys))
             keys, docs = keys[order], docs[order]
             first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-            pivots = docs[np.flatnonzero(first)][np.cumsum(first) - 1] if len(keys) else docs
+            pivots = docs[np.flatnonzero(first)][np.cumsum(first) - 1]
             tied = np.unique(np.stack([docs[~first], pivots[~first]]), axis=1)
             tied = tied[:, tied[0] != tied[1]]
-            key = np.concatenate([keys[first], mix(tied[0].astype(np.uint64))])
+            key, doc = np.concatenate([keys[first], mix(tied[0].astype(np.uint64))]), np.concatenate([docs[first], tied[0]])
             pivot = pa.array(np.concatenate([docs[first], tied[1]]), mask=np.arange(len(key)) < first.sum())
             for at in range(0, len(key), 100_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(key[at:at + 100_000])), pa.array(np.concatenate([docs[first], tied[0]])[at:at + 100_000]),
-                     pivot[at:at + 100_000]], ["key", "doc_id", "pivot"])
+                part = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(key[part])), pa.array(doc[part]), pivot[part]], ["key", "doc_id", "pivot"])
     return sign
 
 
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([shingle_set(t.as_py(), size).tobytes() for t in batch.column(3)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], ["doc_id", "cluster", "blocks", "shingles"])
+            for rows, shingles, sizes in shingle_sets(batch.column(3), size):
+                found = [s.tobytes() for s in np.split(shingles, np.cumsum(sizes)[:-1])]
+                yield pa.RecordBatch.from_arrays([*(c[rows.start:rows.stop] for c in batch.columns[:3]), pa.array(found, pa.binary())],
+                                                 ["doc_id", "cluster", "blocks", "shingles"])
     return sets
 
 

@@ -10,13 +10,14 @@ For each window hash just the first document is needed, which is a minimum and n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citygraph.llm.words import mix, signed, windows, word_hashes, words
+from citygraph.llm.words import Chunk, hashed_words, mix, signed, windows
 from citygraph.session import checkpoint_root
 
 WINDOW = 20
@@ -24,13 +25,13 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
-def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of a text that is long enough to hold a window."""
-    if len(hashes) < window:
-        return np.empty(0, np.int32), np.empty(0, np.uint64)
-    runs = windows(hashes, window - PERIOD + 1)
-    at = np.flatnonzero(np.resize(IN_COVER, len(runs)))
-    return at.astype(np.int32), runs[at]
+def anchors(chunk: Chunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word number and hash of each anchor of texts that are long enough to hold a window."""
+    runs = windows(chunk.hashes, window - PERIOD + 1)
+    place, row = chunk.place_of_word()[:len(runs)], chunk.row_of_word()[:len(runs)]
+    words = chunk.counts()[row]
+    at = np.flatnonzero(IN_COVER[place % PERIOD] & (words >= window) & (place + window - PERIOD < words))
+    return row[at] + chunk.rows.start, place[at].astype(np.int32), runs[at]
 
 
 def _anchor_rows(window: int):
@@ -38,10 +39,8 @@ def _anchor_rows(window: int):
     are known to repeat and get keys of their own, so that no key is frequent."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [anchors(word_hashes(words(t.as_py())), window) for t in batch.column(1)]
-            docs = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(a) for a, _ in each])
-            at = np.concatenate([np.empty(0, np.int32), *(a for a, _ in each)])
-            keys = np.concatenate([np.empty(0, np.uint64), *(h for _, h in each)])
+            rows, at, keys = map(np.concatenate, zip(*(anchors(c, window) for c in hashed_words(batch.column(1)))))
+            docs = batch.column(0).to_numpy(zero_copy_only=False)[rows]
             order = np.argsort(keys)
             same = keys[order][1:] == keys[order][:-1]
             repeated, later = np.zeros(len(keys), bool), order[1:][same]
@@ -54,48 +53,63 @@ def _anchor_rows(window: int):
     return find
 
 
-def _candidates(hashes: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows around the anchors ``at``."""
-    starts = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(starts, np.maximum(at - PERIOD + 1, 0), 1)
-    np.add.at(starts, at + 1, -1)
-    found = np.flatnonzero(np.cumsum(starts)[:len(hashes) - window + 1] > 0)
-    return found, windows(hashes, window)[found]
+def _candidates(chunk: Chunk, anchored: pa.ListArray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a chunk at which windows around the given anchors start, and the windows' hashes.
+    ``anchored`` lists, for each row of the chunk, the word numbers of its repeated anchors."""
+    sizes = anchored.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    low, at = np.repeat(chunk.starts[:-1], sizes), anchored.flatten().to_numpy()
+    opened = np.zeros(len(chunk.hashes) + 1, np.int64)
+    np.add.at(opened, low + np.maximum(at - PERIOD + 1, 0), 1)
+    np.add.at(opened, low + at + 1, -1)
+    runs = windows(chunk.hashes, window)
+    room = np.repeat(chunk.starts[1:], chunk.counts()) - np.arange(len(chunk.hashes)) >= window
+    found = np.flatnonzero((np.cumsum(opened)[:len(runs)] > 0) & room[:len(runs)])
+    return found, runs[found]
 
 
 def _window_rows(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                if at.is_valid:
-                    _, runs = _candidates(word_hashes(words(text.as_py())), at.values.to_numpy(), window)
-                    runs = np.unique(runs)
-                    yield pa.RecordBatch.from_arrays([pa.array(signed(runs)), pa.array(np.full(len(runs), doc_id))], ["run", "doc_id"])
+            batch = batch.filter(batch.column(2).is_valid())
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for chunk in hashed_words(batch.column(1)):
+                found, runs = _candidates(chunk, batch.column(2)[chunk.rows.start:chunk.rows.stop], window)
+                docs = ids[chunk.rows.start + chunk.row_of_word()[found]]
+                yield pa.RecordBatch.from_arrays([pa.array(signed(runs)), pa.array(docs)], ["run", "doc_id"])
     return find
 
 
+def _repeats(runs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which windows of one document start earlier somewhere: all but the first of each hash in ``first``."""
+    _, earliest = np.unique(runs, return_index=True)
+    repeats = np.ones(len(runs), bool)
+    repeats[earliest] = ~np.isin(runs[earliest], first)
+    return repeats
+
+
 def _kept(window: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, at, first in zip(*batch.columns[1:]):
-                items = words(text.as_py())
-                covered = np.zeros(len(items) + 1, np.int64)
-                if at.is_valid:
-                    starts, runs = _candidates(word_hashes(items), at.values.to_numpy(), window)
-                    _, earliest = np.unique(runs, return_index=True)
-                    new = np.zeros(len(runs), bool)
-                    new[earliest] = np.isin(signed(runs[earliest]), first.values.to_numpy() if first.is_valid else [])
-                    np.add.at(covered, starts[~new], 1)
-                    np.add.at(covered, starts[~new] + window, -1)
-                gone = np.cumsum(covered)[:len(items)] > 0
-                rest = [w for w, g in zip(items, gone.tolist()) if not g] if gone.any() else items
-                joined = b" ".join(rest)
-                rows.append((len(items), len(items) - len(rest), joined))
-            n, removed, kept = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_words", "n_removed", "text"])
+            texts, firsts = batch.column(1), batch.column(3)
+            for chunk in hashed_words(texts):
+                found, runs = _candidates(chunk, batch.column(2)[chunk.rows.start:chunk.rows.stop], window)
+                bounds, rows = np.searchsorted(found, chunk.starts), []
+                for i, row in enumerate(chunk.rows):
+                    items = (texts[row].as_py() or b"").split()
+                    kept = items
+                    if bounds[i] < bounds[i + 1]:
+                        part = slice(bounds[i], bounds[i + 1])
+                        first = firsts[row].values.to_numpy() if firsts[row].is_valid else np.empty(0, np.int64)
+                        starts = (found[part] - chunk.starts[i])[_repeats(signed(runs[part]), first)]
+                        covered = np.zeros(len(items) + 1, np.int64)
+                        np.add.at(covered, starts, 1)
+                        np.add.at(covered, starts + window, -1)
+                        kept = list(compress(items, (np.cumsum(covered) == 0).tolist()))
+                    rows.append((len(items), len(items) - len(kept), b" ".join(kept)))
+                n, removed, kept = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[chunk.rows.start:chunk.rows.stop], pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
+                     pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
     return keep
 
 
