@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from citygraph.llm.words import mix, shingle_sets, signed
 from citygraph.operators.joins import salted_lookup
 from citygraph.session import checkpoint_root
 
-BLOCK_SETS = 128
+BLOCK_SETS, LEAST_SETS = 1_024, 64
 BLOCK_SHINGLES = 2_000_000
 _COLUMNS = 16_384
 
@@ -197,9 +198,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     tied = tied.join(same.withColumnRenamed("doc_id", "pivot"), "pivot", "left").select(F.col("doc_id").alias("a"), node("pivot").alias("b"))
     clusters = components(tied)
 
-    # Every cluster in blocks, every pair of blocks once.
+    # Every cluster in blocks, every pair of blocks once. Sets are copied to each block they meet, so blocks are
+    # large, but a large cluster has enough pairs of blocks to keep all tasks busy.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.least(F.ceil(F.count("*") / LEAST_SETS), F.lit(ceil(sqrt(4 * tasks))))
     sized = clusters.join(info.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), spread, F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = salted_lookup(clusters, sized, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
     sets = members.join(texts, "doc_id").select("doc_id", "cluster", "blocks", "text").mapInArrow(
         _sets(shingle_words), "doc_id bigint, cluster bigint, blocks int, shingles binary")
