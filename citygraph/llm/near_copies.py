@@ -49,7 +49,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     """Signatures of adjoining sets, and the number of the set each belongs to, such that any two sets of
     at least ``percent`` % similarity share one.
 
-    Each group has two partitions, and the subsets leave out one of them."""
+    Each group has three partitions, and its subsets leave out one of them."""
     lows, starts = np.array(size_bands(percent)), np.cumsum(sizes) - sizes
     own = np.searchsorted(lows, sizes, "right") - 1
     # A partner can be larger, so a set near the upper end of its band also takes part in the next.
@@ -57,7 +57,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     owner, band = np.concatenate([filled, high]), np.concatenate([own[filled], own[high] + 1])
     differ = 2 * (lows[band + 1] - 1) * (100 - percent) // (100 + percent)
     groups = differ // 2 + 1
-    spare = np.where(differ, groups // 8, 0)
+    spare = np.where(differ, groups // 16, 0)
     groups += spare
     found, owners, family = [], [], 0
     equal = differ == 0
@@ -69,18 +69,22 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     left = np.flatnonzero(~equal)
     while len(left):
         family += 1
-        at, cells = owner[left], 2 * groups[left]
+        at, cells = owner[left], 3 * groups[left]
         first = np.cumsum(cells) - cells
         elements, each = shingles[_members(starts[at], sizes[at])], sizes[at]
         cell = (mix(elements, family) % np.repeat(cells, each).astype(np.uint64)).astype(np.int64) + np.repeat(first, each)
-        content, some = np.zeros(cells.sum(), np.uint64), np.zeros(cells.sum(), bool)
+        content, filled = np.zeros(cells.sum(), np.uint64), np.zeros(cells.sum(), bool)
         np.add.at(content, cell, mix(elements, -family))
-        some[cell] = True
+        filled[cell] = True
         place = np.arange(len(content)) - np.repeat(first, cells) + (np.repeat(band[left], cells) << 40)
-        found.append(mix(content + mix(place.astype(np.uint64), family))[some])
-        owners.append(np.repeat(at, cells)[some])
-        empty = np.add.reduceat((~(some[::2] & some[1::2])).astype(np.int64), first // 2)
-        left = left[empty > spare[left]]
+        content, filled = mix(content + mix(place.astype(np.uint64), family)).reshape(-1, 3), filled.reshape(-1, 3)
+        group_owner = np.repeat(at, groups[left])
+        for subset in ((0, 1), (0, 2), (1, 2)):
+            some = filled[:, subset].any(1)
+            found.append(mix(content[some][:, subset].sum(1)))
+            owners.append(group_owner[some])
+        silent = np.add.reduceat((filled.sum(1) < 2).astype(np.int64), first // 3)
+        left = left[silent > spare[left]]
     return np.concatenate([np.empty(0, np.uint64), *found]), np.concatenate([np.empty(0, np.int64), *owners])
 
 
@@ -201,7 +205,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     # Every cluster in blocks, every pair of blocks once. Sets are copied to each block they meet, so blocks are
     # large, but a large cluster has enough pairs of blocks to keep all tasks busy.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.least(F.ceil(F.count("*") / LEAST_SETS), F.lit(ceil(sqrt(4 * tasks))))
+    spread = F.least(F.ceil(F.count("*") / LEAST_SETS), F.lit(ceil(sqrt(3 * tasks))))
     sized = clusters.join(info.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), spread, F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = salted_lookup(clusters, sized, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
