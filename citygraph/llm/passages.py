@@ -35,8 +35,8 @@ def anchors(chunk: Chunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _anchor_rows(window: int):
-    """Rows ``key, doc_id, at, repeated``. Of equal anchors in a batch one keeps its hash as key; the others
-    are known to repeat and get keys of their own, so that no key is frequent."""
+    """Rows ``key, doc_id, at``. Of equal anchors in a batch one keeps its hash as key; the others get keys of
+    their own, so that no key is frequent. All of them are known to repeat, which ``-1 - at`` tells."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, at, keys = map(np.concatenate, zip(*(anchors(c, window) for c in hashed_words(batch.column(1)))))
@@ -46,10 +46,10 @@ def _anchor_rows(window: int):
             repeated, later = np.zeros(len(keys), bool), order[1:][same]
             repeated[later] = repeated[order[:-1][same]] = True
             keys[later] = mix(keys[later] + mix(docs[later].astype(np.uint64) + (at[later].astype(np.uint64) << np.uint64(40))))
+            at[repeated] = -1 - at[repeated]
             for i in range(0, len(keys), 100_000):
                 part = slice(i, i + 100_000)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (signed(keys[part]), docs[part], at[part], repeated[part]))],
-                                                 ["key", "doc_id", "at", "repeated"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (signed(keys[part]), docs[part], at[part]))], ["key", "doc_id", "at"])
     return find
 
 
@@ -125,9 +125,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError(f"windows have at least {PERIOD} words")
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    rows = texts.where("doc_id IS NOT NULL").mapInArrow(_anchor_rows(window), "key bigint, doc_id bigint, at int, repeated boolean")
+    rows = texts.where("doc_id IS NOT NULL").mapInArrow(_anchor_rows(window), "key bigint, doc_id bigint, at int")
     times = F.count("*").over(Window.partitionBy("key"))
-    twice = rows.select("doc_id", "at", (F.col("repeated") | (times > 1)).alias("twice")).where("twice") \
+    place = F.when(F.col("at") < 0, -1 - F.col("at")).when(times > 1, F.col("at")).alias("at")
+    twice = rows.select("doc_id", place).where("at IS NOT NULL") \
         .groupBy("doc_id").agg(F.collect_list("at").alias("at")).checkpoint()
     anchored = texts.join(twice, "doc_id", "left")
     first = anchored.mapInArrow(_window_rows(window), "run bigint, doc_id bigint").groupBy("run").agg(F.min("doc_id").alias("doc_id")) \
