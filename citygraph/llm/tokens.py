@@ -14,7 +14,7 @@ import regex
 from tokenizers import Tokenizer
 
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_MAX_WORDS = 500_000
+_MAX_WORDS = 800_000
 _WORD_END = "</w>"
 
 
