@@ -205,7 +205,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     # Every cluster in blocks, every pair of blocks once. Sets are copied to each block they meet, so blocks are
     # large, but a large cluster has enough pairs of blocks to keep all tasks busy.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.least(F.ceil(F.count("*") / LEAST_SETS), F.lit(ceil(sqrt(3 * tasks))))
+    spread = F.least(F.ceil(F.count("*") / LEAST_SETS), F.lit(ceil(sqrt(tasks))))
     sized = clusters.join(info.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), spread, F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = salted_lookup(clusters, sized, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
