@@ -34,11 +34,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(found))
     parser.add_argument("tables", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="folder to write the result to as parquet")
+    parser.add_argument("--store", dest="store_dir", help="folder of the snapshot store, kept between runs")
+    parser.add_argument("--documents", help="folder for exported documents and their manifest")
     parser.add_argument("--master", help="Spark master for a local run, such as local[8]")
     parser.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
+    folders = {name: getattr(args, name) for name in ("store_dir", "documents") if getattr(args, name)}
+    unknown = folders.keys() - inspect.signature(found[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session(f"citygraph-{args.job}", args.master, args.shuffle_partitions)
-    result = found[args.job](spark, args.tables)
+    result = found[args.job](spark, args.tables, **folders)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -65,7 +65,12 @@ def _point_part(wkt: Column | str, idx: int, other: int) -> Column:
 def parse_count(text: Column | str) -> Column:
     """A population: stripped text parsed as a finite double, truncated toward zero, within bigint.
     '1.9' gives 1 and '1e3' gives 1000; blank, non-finite or too large values give null."""
-    return parse_double(strip(text)).try_cast("bigint")
+    number = parse_double(strip(text))
+    return F.when(_in_bigint(number), number).try_cast("bigint")
+
+
+def _in_bigint(number: Column) -> Column:
+    return (number >= F.lit(-2.0 ** 63)) & (number < F.lit(2.0 ** 63))
 
 
 def count_problem(text: Column | str) -> Column:
@@ -76,7 +81,7 @@ def count_problem(text: Column | str) -> Column:
         F.when(s == "", F.lit("blank"))
         .when(d.isNull(), F.lit("unparsable"))
         .when(F.isnan(d) | (F.abs(d) == F.lit(DOUBLE_INF)), F.lit("not_finite"))
-        .when(d.try_cast("bigint").isNull(), F.lit("too_large"))
+        .when(~_in_bigint(d), F.lit("too_large"))
     )
 
 

@@ -11,8 +11,6 @@ from citygraph.operators import graph
 from citygraph.operators.joins import DEFAULT_SALTS, salted_lookup
 from citygraph.session import checkpoint_root
 
-MAX_DEPTH = 1000
-
 
 def located_in_edges(statements: DataFrame) -> DataFrame:
     """Distinct (child, parent) entity ids of located-in statements, self-links ignored."""
@@ -21,8 +19,7 @@ def located_in_edges(statements: DataFrame) -> DataFrame:
     ).where(F.col("child") != F.col("parent")).distinct()
 
 
-def ancestry(spark: SparkSession, statements: DataFrame, salts: int = DEFAULT_SALTS,
-             max_depth: int = MAX_DEPTH) -> DataFrame:
+def ancestry(spark: SparkSession, statements: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Every (entity_id, ancestor_id) reachable by one or more edges, with the least number of edges.
 
     Breadth-first: each round extends the newest pairs by one edge and keeps the pairs not seen
@@ -36,7 +33,7 @@ def ancestry(spark: SparkSession, statements: DataFrame, salts: int = DEFAULT_SA
                          F.lit(1).alias("depth")).checkpoint()
     frontier = known
     depth = 1
-    while depth < max_depth:
+    while True:
         grown = salted_lookup(frontier.select("entity_id", "ancestor_id"), step, "ancestor_id",
                               "inner", salts=salts, spread_by=["entity_id"])
         fresh = (grown.select("entity_id", F.col("next_id").alias("ancestor_id")).distinct()
@@ -44,7 +41,7 @@ def ancestry(spark: SparkSession, statements: DataFrame, salts: int = DEFAULT_SA
                  .withColumn("depth", F.lit(depth + 1))).checkpoint()
         if fresh.isEmpty():
             break
-        known = known.unionByName(fresh).checkpoint()
+        known = known.unionByName(fresh)
         frontier = fresh
         depth += 1
     return known

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citygraph.operators import approx, graph, hierarchy, quality
-from citygraph.sources.tables import languages, statements
+from citygraph.sources.tables import languages, read_table, statements
 
 
 def statement_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +53,7 @@ def label_tag_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return quality.late_arrivals(statements(spark, root))
+    return quality.late_arrivals(read_table(spark, root, "statement_log"))
 
 
 def approx_subjects_per_predicate(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,8 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 STATEMENTS = _struct(("subject", S), ("predicate", S), ("object", S), ("lang", S), ("loaded_at", TS))
 
+EDITS = _struct(("arrival", L), ("action", S), ("subject", S), ("predicate", S), ("object", S), ("lang", S), ("changed_at", TS))
+
 CITY_FIELDS = [
     ("city_id", S), ("city_name", S), ("language", S), ("latitude", D), ("longitude", D),
     ("country", S), ("country_code", S), ("admin_region", S), ("population", L),
@@ -56,6 +58,7 @@ def reply_csv_schema(kind: str) -> T.StructType:
 DOCUMENTS = _struct(("doc_path", S), ("language", S), ("exported_at", TS), ("body", S))
 
 TABLES = {
+    "statement_log": EDITS,
     "kg_statements": STATEMENTS,
     "core_rows": reply_schema("core"),
     "country_rows": reply_schema("country"),

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from citygraph import schemas
 
-# Bound on the requested-language list. It is collected to the driver and broadcast, so its size is
-# checked rather than assumed.
-MAX_LANGUAGES = 10_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -27,11 +23,9 @@ def statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_list(languages: DataFrame) -> list[str]:
-    """The requested languages in their order, checked against a fixed bound before collecting."""
+    """The requested languages in their order."""
     ranked = languages.select("language", "position").where(F.col("language").isNotNull())
-    rows = ranked.limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} requested languages")
+    rows = ranked.distinct().collect()
     ordered = sorted(rows, key=lambda r: (r["position"] is None, r["position"], r["language"]))
     seen: list[str] = []
     for r in ordered:

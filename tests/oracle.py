@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["kg_statements", "core_rows", "country_rows", "population_rows", "admin_rows",
+TABLES = ["kg_statements", "statement_log", "core_rows", "country_rows", "population_rows", "admin_rows",
           "city_snapshots", "snapshot_runs", "city_documents", "language_codes"]
 
 

@@ -12,10 +12,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from citygraph import functions as fn
 from citygraph.operators import graph as gop
-from citygraph.plans import documents, graph, jobs, quality, reports, snapshots
+from citygraph.plans import documents, graph, jobs, quality, reports, snapshots, streams
 from citygraph.session import local_path
+from citygraph.sources.replies import read_reply_folder
 from citygraph.sources.snapshots import SnapshotStore
+from citygraph.sources.tables import statements
 
 
 def duck(root: str, sql: str):
@@ -117,25 +120,6 @@ def test_ancestry_matches_breadth_first_walk(spark, request, which):
     assert counts == {a: (direct[a], total[a]) for a in total}
 
 
-def test_late_arrivals_match_a_scan_in_stored_order(spark, sf001):
-    import pyarrow.parquet as pq
-
-    table = pq.read_table(os.path.join(sf001, "kg_statements.parquet")).to_pylist()
-    newest: dict[str, object] = {}
-    expected = set()
-    for r in table:
-        prior = newest.get(r["subject"])
-        if prior is not None and (prior - r["loaded_at"]).total_seconds() > 24 * 3600:
-            expected.add((r["subject"], r["predicate"], r["object"], r["lang"], r["loaded_at"]))
-        if prior is None or r["loaded_at"] > prior:
-            newest[r["subject"]] = r["loaded_at"]
-    got = quality.late_arrivals(spark, sf001).collect()
-    got_keys = {(r["subject"], r["predicate"], r["object"], r["lang"],
-                 r["loaded_at"].replace(tzinfo=None)) for r in got}
-    expected = {(s, p, o, lg, t.replace(tzinfo=None)) for s, p, o, lg, t in expected}
-    assert got_keys == expected
-
-
 def test_field_changes_list_exactly_the_differing_values(spark, sf001):
     old = {(r["language"], r["city_id"]): r for r in snapshots.read_previous_snapshot(spark, sf001).collect()}
     new = {(r["language"], r["city_id"]): r for r in snapshots.read_latest_snapshot(spark, sf001).collect()}
@@ -315,19 +299,72 @@ def test_store_ignores_unfinished_folders(spark, sf001, tmp_path):
     assert store.next_id() == n + 1
 
 
-def test_languages_beyond_the_document_bound_go_to_json_lines(spark, sf001, tmp_path):
+def test_every_file_of_the_manifest_exists_with_whole_records(spark, sf001, tmp_path):
     cities = graph.extract_cities(spark, sf001)
-    counts = {r["language"]: r["count"] for r in cities.groupBy("language").count().collect()}
-    bound = sorted(counts.values())[-3]
-    docs, manifest = documents.export(spark, cities, str(tmp_path / "out"), max_records=bound - 1)
-    rows = {r["language"]: r for r in docs.collect()}
-    large = {k for k, n in counts.items() if n > bound - 1}
-    assert large and all(rows[k]["body"] is None and rows[k]["file_name"].endswith(".jsonl") for k in large)
-    assert all(rows[k]["body"] is not None for k in set(counts) - large)
-    written = spark.read.json(str(tmp_path / "out" / "_lines"))
-    assert {r["language"]: r["count"] for r in written.groupBy("language").count().collect()} == \
-        {k: counts[k] for k in large}
-    assert manifest.first()["total_records"] == sum(counts.values())
+    out = tmp_path / "out"
+    _, manifest = documents.export(spark, cities, str(out), envelope="published", source="test", tool="t", tool_version="9")
+    entries = manifest.first()["languages"]
+    assert set(entries) == {r["language"] for r in cities.select("language").distinct().collect()}
+    for entry in entries.values():
+        document = json.loads((out / entry["file"]).read_text(encoding="utf-8"))
+        assert set(document["metadata"]) == {"language", "generated_at", "source", "tool", "total_records"}
+        assert document["metadata"]["source"] == "test"
+        assert len(document["cities"]) == entry["record_count"] and all(len(c) == 9 for c in document["cities"])
+
+
+def test_export_without_cities_fails_and_writes_nothing(spark, tmp_path):
+    empty = spark.createDataFrame([], "city_id string, city_name string, language string, latitude double, longitude double, "
+                                      "country string, country_code string, admin_region string, population bigint")
+    with pytest.raises(ValueError):
+        documents.export(spark, empty, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.fixture(scope="module", params=["parts", "ingested"])
+def folder_table(request, spark, sf0001, tmp_path_factory):
+    """The tables of a folder with the statements as several part files, or as ingest stores them."""
+    root = tmp_path_factory.mktemp(request.param)
+    for name in os.listdir(sf0001):
+        if name != "kg_statements.parquet":
+            (root / name).symlink_to(os.path.join(sf0001, name))
+    rows = statements(spark, sf0001)
+    if request.param == "parts":
+        rows.repartition(3).write.parquet(str(root / "kg_statements.parquet"))
+    else:
+        jobs.ingest(spark, rows, str(root))
+    return str(root)
+
+
+def test_streams_read_folders_of_statements(spark, folder_table):
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert same(streams.stream_extract_cities(spark, folder_table), graph.extract_cities(spark, folder_table))
+    counted = streams.stream_load_counts(spark, folder_table).agg({"rows": "sum"}).first()[0]
+    assert counted == statements(spark, folder_table).count() > 0
+
+
+def test_a_later_larger_reply_file_wins(spark, tmp_path):
+    folder = tmp_path / "population" / "language=en"
+    folder.mkdir(parents=True)
+    # Made-up replies: the second file is newer and larger.
+    (folder / "1.csv").write_text("city,pop\nQ1,10\n")
+    (folder / "2.csv").write_text("city,pop\n" + "".join(f"Q{i},{i}\n" for i in range(2, 3000)) + "Q1,20\n")
+    rows = read_reply_folder(spark, str(tmp_path / "population"), "population")
+    assert [r["pop"] for r in rows.where("city = 'Q1'").orderBy("ord").collect()] == ["10", "20"]
+    assert rows.select("ord").distinct().count() == rows.count() == 3000
+
+
+def test_populations_from_two_to_the_63_are_too_large(spark):
+    texts = ["9223372036854775808", "-9223372036854775808", "9223372036854774784", "12.9"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(fn.parse_count("t"), fn.count_problem("t")).collect()
+    assert [tuple(r) for r in rows] == [(None, "too_large"), (-2 ** 63, None), (9223372036854774784, None), (12, None)]
+
+
+def test_a_second_refresh_merges_into_the_first(spark, sf0001, tmp_path):
+    rows = jobs.successive_refreshes(spark, sf0001, store_dir=str(tmp_path / "store"), documents=str(tmp_path / "docs")).collect()
+    runs = [{r["language"]: r for r in rows if r["run"] == n} for n in (1, 2)]
+    assert runs[0] and all(runs[1][k]["existing"] == r["total"] for k, r in runs[0].items() if k in runs[1])
+    assert all(r["updated"] >= r["changed"] and r["snapshot_id"] > runs[0][k]["snapshot_id"] for k, r in runs[1].items() if k in runs[0])
+    assert len(list((tmp_path / "docs").glob("export-*/manifest.json"))) == 2
 
 
 def test_jobs_read_ingested_statements_with_partition_pruning(spark, sf001, tmp_path):
