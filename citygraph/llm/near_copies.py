@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, sqrt
+from math import ceil, exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -32,12 +32,22 @@ _COLUMNS = 16_384
 
 
 @lru_cache(maxsize=8)
-def size_bands(percent: int) -> tuple[int, ...]:
-    """The smallest set size of each band; sizes in a band differ by up to the squared threshold."""
-    lows = [1]
-    while lows[-1] < 2 ** 40:
-        lows.append(lows[-1] * 10_000 // percent ** 2 + 1)
-    return tuple(lows)
+def bands(percent: int) -> tuple[tuple[int, ...], float]:
+    """The smallest set size of each band, and the share of partition groups to add for groups that are
+    nearly empty. Bands are as wide as leaves few such groups even in the smallest sets that take part."""
+    percent = min(percent, 99)
+    same = percent / 100
+    for power in (2, 1):
+        spare = 0.0
+        for _ in range(100):
+            empty = exp(-(1 - spare) * same ** (power + 1) * (1 + same) / (1 - same) / 3)
+            spare = 1.2 * (3 * empty ** 2 - 2 * empty ** 3) + 0.02
+        if spare < 0.3:
+            lows = [1]
+            while lows[-1] < 2 ** 40:
+                lows.append(lows[-1] * 100 ** power // percent ** power + 1)
+            return tuple(lows), spare / (1 - spare)
+    raise ValueError("signatures need a similarity of about 80 % or more")
 
 
 def _members(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -50,14 +60,15 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     at least ``percent`` % similarity share one.
 
     Each group has three partitions, and its subsets leave out one of them."""
-    lows, starts = np.array(size_bands(percent)), np.cumsum(sizes) - sizes
+    (lows, extra), starts = bands(percent), np.cumsum(sizes) - sizes
+    lows = np.array(lows)
     own = np.searchsorted(lows, sizes, "right") - 1
     # A partner can be larger, so a set near the upper end of its band also takes part in the next.
     filled, high = np.flatnonzero(sizes), np.flatnonzero((sizes > 0) & (100 * sizes >= percent * lows[own + 1]))
     owner, band = np.concatenate([filled, high]), np.concatenate([own[filled], own[high] + 1])
     differ = 2 * (lows[band + 1] - 1) * (100 - percent) // (100 + percent)
     groups = differ // 2 + 1
-    spare = np.where(differ, groups // 16, 0)
+    spare = np.where(differ, groups * extra, 0).astype(np.int64)
     groups += spare
     found, owners, family = [], [], 0
     equal = differ == 0
@@ -178,7 +189,7 @@ def _links(percent: int):
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
-    Two documents are linked if the shares of common among all distinct runs of ``shingle_words`` words
+    ``percent`` is about 80 or more. Two documents are linked if the shares of common among all distinct runs of ``shingle_words`` words
     (A-Z lower-cased; a shorter text is one run) reach ``percent`` %. ``component_id`` is the smallest id
     that links lead to, the document's own included. Null and empty texts have no runs and no links. Ids
     are unique; rows that repeat an id share one result each. Rows with a null id come back with a null
