@@ -19,32 +19,30 @@ from pyspark.sql import functions as F
 from citygraph.session import checkpoint_root
 
 MAX_TRAINING_ROWS = 20_000
-_SIGNS = "!\"#$%&()*+/:;<=>?@[]^_`{|}~"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SIGNS = r"!-+/:-@\[-`{-~&&[^,.'\\-]"
 Rule = tuple[tuple[int, str, float], ...]
 
 
 def _share_of(text: Column, characters: str) -> Column:
-    return 1 - F.length(F.translate(text, characters, "")) / F.greatest(F.length(text), F.lit(1))
-
-
-def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.split(text, "[ \\t\\r\\n]+")
-    count, chars = F.size(words), F.length(text)
-    return {
-        "chars": chars.cast("double"),
-        "word_length": chars / count,
-        "distinct_words": F.size(F.array_distinct(words)) / F.sqrt(count.cast("double")),
-        "distinct_share": F.size(F.array_distinct(words)) / count,
-        "signs": _share_of(text, _SIGNS),
-        "digits": _share_of(text, "0123456789"),
-        "capitals": _share_of(text, _CAPITALS),
-        "stops": _share_of(text, ".,"),
-        "lines": _share_of(text, "\n"),
-        "bars": _share_of(text, "|"),
-    }
+    return F.regexp_count(text, F.lit(f"[{characters}]")) / F.greatest(F.length(text), F.lit(1))
+
+
+STATISTICS = ("chars", "word_length", "distinct_words", "distinct_share", "signs", "digits", "capitals", "stops", "lines", "bars")
+
+
+def measured(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` as a struct ``_row``, with the statistics of each whole text beside them; a null
+    text counts as empty. A generator computes them, so that later conditions read them and never repeat
+    the work on the text."""
+    value = F.coalesce(F.col(text), F.lit(""))
+    counted = F.inline(F.transform(F.array(F.split(value, "[ \\t\\r\\n]+")), lambda words: F.struct(
+        F.size(words).cast("double").alias("words"), F.size(F.array_distinct(words)).alias("distinct"),
+        F.length(value).cast("double").alias("chars"), _share_of(value, _SIGNS).alias("signs"),
+        _share_of(value, "0-9").alias("digits"), _share_of(value, "A-Z").alias("capitals"),
+        _share_of(value, ".,").alias("stops"), _share_of(value, "\n").alias("lines"), _share_of(value, "|").alias("bars"))))
+    return docs.select(F.struct(*docs.columns).alias("_row"), counted).select(
+        "*", (F.col("chars") / F.col("words")).alias("word_length"), (F.col("distinct") / F.sqrt("words")).alias("distinct_words"),
+        (F.col("distinct") / F.col("words")).alias("distinct_share"))
 
 
 @dataclass(frozen=True)
@@ -89,11 +87,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_TRAI
     chosen = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("double").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    stats = statistics(F.col("text"))
-    training = rows.select("label", array_to_vector(F.array(*stats.values())).alias("features"),
-                           *(c.alias(n) for n, c in stats.items())).repartition(4).checkpoint()
+    training = measured(rows).select("_row.label", array_to_vector(F.array(*STATISTICS)).alias("features"), *STATISTICS) \
+        .repartition(4).checkpoint()
     total, good = training.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    names = tuple(stats)
+    names = STATISTICS
     share = (good + 1) / (total + 2)
     if good in (0, total):
         return RuleEnsemble(names, (), (), log(share / (1 - share)))
@@ -108,13 +105,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_TRAI
 
 
 def with_score(docs: DataFrame, ensemble: RuleEnsemble, text: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with the ensemble's score of each whole text in column ``name``. The statistics are
-    computed in a column of their own, so columns of ``docs`` may have the same names."""
-    stats = F.struct(*(c.alias(n) for n, c in statistics(F.col(text)).items()))
-    kept = [F.col(f"_row.{c}") for c in docs.columns]
-    framed = docs.select(F.struct(*docs.columns).alias("_row"), stats.alias("_statistics"))
-    flat = framed.select("_row", "_statistics.*")
-    return flat.select(*kept, ensemble.score().alias(name))
+    """``docs`` with the ensemble's score of each whole text in column ``name``. Columns of
+    ``docs`` may have the names of statistics."""
+    return measured(docs, text).select(*(F.col(f"_row.{c}") for c in docs.columns), ensemble.score().alias(name))
 
 
 def held_out(doc_id: Column) -> Column:
