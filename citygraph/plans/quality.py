@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygraph.operators import approx, graph, hierarchy, quality
+from citygraph.operators import approx, edits, graph, hierarchy, names, quality
 from citygraph.sources.tables import languages, read_table, statements
 
 
@@ -56,6 +56,15 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrivals(read_table(spark, root, "statement_log"))
 
 
+def statement_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each statement held, so that the graph can be read as of any time."""
+    return edits.statement_periods(read_table(spark, root, "statement_log"))
+
+
+def place_name_index(spark: SparkSession, root: str) -> DataFrame:
+    return names.place_name_index(spark, statements(spark, root))
+
+
 def approx_subjects_per_predicate(spark: SparkSession, root: str) -> DataFrame:
     return approx.subjects_per_predicate(statements(spark, root))
 

@@ -13,6 +13,8 @@ from citygraph import functions as fn
 from citygraph import schemas
 from citygraph.operators import documents as docops
 from citygraph.operators import graph, hierarchy, merge, replies
+from citygraph.operators.edits import statement_periods
+from citygraph.operators.names import with_country_codes
 from citygraph.sources import documents as docsrc
 from citygraph.sources.replies import read_reply_csv
 from citygraph.sources.snapshots import SnapshotStore
@@ -302,3 +304,24 @@ def test_refresh_scope_counts_a_committed_snapshot_without_rows(spark):
     got = {r["language"]: (r["action"], r["fresh_rows"], r["stored_rows"])
            for r in merge.refresh_scope(fresh, stored, committed).collect()}
     assert got == {"en": ("fresh", 1, 0), "de": ("merge", 1, 0), "fr": ("skip", 0, 1), "it": ("skip", 0, 0)}
+
+
+def test_statement_periods(spark):
+    """Made-up edits: sent twice, undone at the same time, withdrawn before they are added, and restored."""
+    day = lambda n: dt.datetime(2026, 1, n)
+    log = [(1, "withdraw", None, 1), (2, "add", None, 2), (3, "add", None, 3), (4, "withdraw", None, 5), (5, "add", None, 5),
+           (6, "withdraw", None, 7), (9, "add", None, 9), (7, "ADD", None, 8), (8, "withdraw", "en", 4), (10, "add", "en", 3)]
+    edits = spark.createDataFrame([(a, act, "s", "p", "o", lang, day(d)) for a, act, lang, d in log], schemas.EDITS)
+    got = {(r["lang"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in statement_periods(edits).collect()}
+    assert got == {(None, 2, 7), (None, 9, None), ("en", 3, 4)}
+
+
+def test_country_codes_by_name(spark):
+    """Two countries share a made-up German name; one of them has an English name of its own."""
+    st = statements(spark, [("c1", "label", " Nordland ", "de"), ("c2", "label", "Nordland", "de"), ("c1", "label", "Northland", "en"),
+                            ("c1", "P297", "NL ", None), ("c2", "P297", "ND", None), ("c3", "label", "Leer", "de"), ("c3", "P297", " ", None)])
+    rows = [("Q1", "de", "Nordland", None), ("Q2", "de", "Northland", " "), ("Q3", "fr", "Northland\t", ""), ("Q4", "fr", "Nordland", None),
+            ("Q5", "de", "Nordland", "XX"), ("Q6", "de", None, None), ("Q7", "de", "Leer", None), ("Q8", "de", "northland", None)]
+    cities = spark.createDataFrame(rows, "city_id string, language string, country string, country_code string")
+    got = {r["city_id"]: r["country_code"] for r in with_country_codes(cities, st).collect()}
+    assert got == {"Q1": None, "Q2": "NL", "Q3": "NL", "Q4": None, "Q5": "XX", "Q6": None, "Q7": None, "Q8": None}
