@@ -306,15 +306,21 @@ def label_candidates(statements: DataFrame, languages: Sequence[str],
                        (F.col("language") == F.col("lang")).alias("is_native"))
 
 
+def _linked_names(statements: DataFrame, languages: Sequence[str], predicate: str, fallback: str, salts: int) -> DataFrame:
+    """The extract with the names of one link predicate only; other links and populations aren't read."""
+    core = subject_core(statements.where(F.col("predicate") != POPULATION))
+    best = best_labels(statements, label_tags(languages, fallback))
+    return fan_out(assemble_facts(core, best, link_rows(statements, [predicate]), None, salts), languages, fallback)
+
+
 def country_lookup(statements: DataFrame, languages: Sequence[str], fallback: str = FALLBACK_LANGUAGE,
                    salts: int = DEFAULT_SALTS) -> DataFrame:
-    return gazetteer(statements, languages, fallback, None, salts).select("language", "city_id", "country")
+    return _linked_names(statements, languages, COUNTRY, fallback, salts).select("language", "city_id", "country")
 
 
 def admin_lookup(statements: DataFrame, languages: Sequence[str], fallback: str = FALLBACK_LANGUAGE,
                  salts: int = DEFAULT_SALTS) -> DataFrame:
-    return gazetteer(statements, languages, fallback, None, salts).select("language", "city_id",
-                                                                          "admin_region")
+    return _linked_names(statements, languages, LOCATED_IN, fallback, salts).select("language", "city_id", "admin_region")
 
 
 def country_code_lookup(statements: DataFrame, languages: Sequence[str],
