@@ -181,15 +181,26 @@ def test_unusable_vectors_take_no_part(spark):
     assert [tuple(r) for r in got] == [(4, [-512, 1])]
 
 
-def test_every_source_stays_within_a_block_of_its_share(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 0.7), ("d", None), ("e", 0.01)], "source string, weight double")
-    slots = mixing.frame_schedule(weights, 200).orderBy("slot").collect()
-    assert [r["slot"] for r in slots] == list(range(slots[0]["frame"]))
-    for source in "abcde":
-        quota, run = next(r["quota"] for r in slots if r["source"] == source), 0
-        for t, r in enumerate(slots, 1):
-            run += r["source"] == source
-            assert abs(run - t * quota / len(slots)) < 1
+@pytest.mark.parametrize("small", [3, 60])
+def test_every_source_stays_near_its_exact_share_over_many_frames(spark, small):
+    weights = {"a": 5.03, "b": 3.3, "c": 0.71} | {f"s{i}": 0.0137 for i in range(small)}
+    total, blocks = sum(weights.values()), {s: int(300 * w) + 1 for s, w in weights.items()}
+    sources = spark.createDataFrame([(s, w, blocks[s]) for s, w in weights.items()], "source string, weight double, blocks bigint")
+    slots = mixing.schedule(sources, 50).orderBy("slot").collect()
+    assert [r["slot"] for r in slots] == list(range(sum(blocks.values())))
+    run = dict.fromkeys(weights, 0)
+    for t, r in enumerate(slots, 1):
+        assert r["block"] == run[r["source"]]
+        run[r["source"]] += 1
+        if t < 2600:  # until the first source runs out
+            assert all(abs(run[s] - t * w / total) < 2 for s, w in weights.items())
+    assert run == blocks
+
+
+def test_unusable_weights_count_as_the_least(spark):
+    rows = [("a", 4.0, 40), ("b", 1.0, 10), ("c", None, 10), ("d", 0.0, 10), ("e", float("nan"), 10)]
+    slots = mixing.schedule(spark.createDataFrame(rows, "source string, weight double, blocks bigint"), 16).where("slot < 40").groupBy("source").count()
+    assert {r[0]: r[1] for r in slots.collect()} == {"a": 20, "b": 5, "c": 5, "d": 5, "e": 5}
 
 
 def test_the_order_of_the_mix_does_not_depend_on_buckets(docs, texts):
