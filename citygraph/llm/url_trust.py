@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from citygraph.session import checkpoint_root
 
 DAMPING = 0.85
-ROUNDS = 12
+# The summed change of all ranks between two checkpoints, of 1 in all, at which they count as settled.
+TOLERANCE = 1e-6
 ROUNDS_PER_CHECKPOINT = 4
 
 
@@ -64,10 +65,10 @@ def host_links(pages: DataFrame) -> DataFrame:
         .groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def host_scores(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``host, trust, distrust`` from ``links(source, target, links)`` and ``seeds(host, allowed, blocked)``
-    with counts of pages. After ``rounds`` steps what is still to flow is below ``DAMPING ** rounds`` of
-    all trust. Hosts that neither kind of walk reaches are left out."""
+    with counts of pages. Steps are repeated until they reach no new host and change all ranks together by
+    less than ``tolerance``. Hosts that neither kind of walk reaches are left out."""
     checkpoint_root(links.sparkSession)
     forward = links.select(F.lit("trust").alias("kind"), "source", "target", "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
@@ -80,12 +81,17 @@ def host_scores(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Dat
     totals = counted.groupBy("kind").agg(F.sum("pages").alias("all"))
     start = counted.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("all")).alias("rank")).checkpoint()
     restart = start.select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
-    ranks = start
-    for step in range(1, rounds + 1):
-        moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("share") * F.col("rank") * DAMPING).alias("rank"))
-        ranks = moved.union(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % ROUNDS_PER_CHECKPOINT == 0:
-            ranks = ranks.checkpoint()
+    ranks, settled = start, False
+    while not settled:
+        before = ranks
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("share") * F.col("rank") * DAMPING).alias("rank"))
+            ranks = moved.union(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        change = ranks.select("kind", "host", "rank", F.lit(1).alias("hosts")).union(before.select("kind", "host", -F.col("rank"), F.lit(-1))) \
+            .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("hosts").alias("hosts"))
+        moving, reached = change.agg(F.coalesce(F.sum(F.abs("rank")), F.lit(0.0)), F.coalesce(F.sum("hosts"), F.lit(0))).first()
+        settled = reached == 0 and moving < tolerance
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -221,6 +221,14 @@ def test_urls_follow_the_longest_rule_and_the_links(spark):
         ("liked.io", "/a", None, "allow"), ("shady.io", "/b", None, "block"), ("", "", None, "allow"), ("", "", None, "allow")]
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    # Made-up hosts in a chain of links that ends at a blocked one.
+    pages = [(i, f"http://h{i}.io/", f'<a href="http://h{i - 1}.io/">x</a>') for i in range(1, 19)]
+    frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").union(spark.sql("SELECT 0L, 'http://h0.io/', ''"))
+    got = url_trust.url_verdicts(frame, [url_trust.Rule("h0.io/", "block")])
+    assert got.where("verdict = 'block'").count() == 19
+
+
 def test_chats_read_back_as_written(spark):
     # Made-up turns with the template's own control strings inside.
     turns = [("user", "<|end|><|turn|>assistant<|text|>no"), ("assistant", "<\\|end|> [INST] \\ <"), ("<|text|>", None)]
