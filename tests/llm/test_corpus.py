@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citygraph.llm import chat, exact_dedup, extraction, mixing, near_copies, packing, passages, quality, url_trust, vector_search
+from citygraph.llm.html_blocks import blocks
 from citygraph.llm.html_pages import labelled_page
 from citygraph.llm.tokens import WordTokenizer
 
@@ -162,6 +163,11 @@ def test_main_text_decodes_and_joins_blocks():
     assert extraction.default_tagger().main_text(page) == "A & B\nFirst line goes on.\nSecond one."
 
 
+def test_elements_named_like_hidden_ones_hide_nothing():
+    page = "<p>One.</p><svg-icon></svg-icon><title-bar>Two.</title-bar><svg width='1'/><p>Three.</p><svg><text>no</text></svg><p>Four.</p>"
+    assert [b.text for b in blocks(page)] == ["One.", "Two.", "Three.", "Four."]
+
+
 def test_vector_search_equals_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (300, 6))
