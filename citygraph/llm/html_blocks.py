@@ -34,7 +34,8 @@ class Block(NamedTuple):
 
 def _context(tag: str, rest: str) -> frozenset[str]:
     names = {tag}
-    if rest:
+    # Names on the page as a whole tell of its layout, not of a block.
+    if rest and tag not in ("html", "body"):
         for found in _NAMES.findall(rest):
             value = _CAMEL.sub(r"\1-\2", "".join(found))
             names.update("." + part for part in _NAME_PARTS.findall(value.lower()))

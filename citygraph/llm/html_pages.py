@@ -79,4 +79,9 @@ def labelled_page(rng: random.Random) -> list[tuple[str, bool]]:
         page += _around(rng, kind)
     if rng.random() < 0.9:
         page += _around(rng, "footer")
+    # Wrappers around everything are often named after a part that the page has, such as "has-sidebar".
+    for _ in range(rng.choice((0, 0, 1, 2))):
+        name = rng.choice(" ".join(AROUND.values()).split())
+        wrapper = rng.choice((f"has-{name}", f"with-{name}", f"content-{name}-wrap", f"{name}-layout"))
+        page = [page[0], (f'<div class="{wrapper}">', False), *page[1:], ("</div>", False)]
     return [*page, ("</body></html>", False)]

@@ -168,6 +168,13 @@ def test_elements_named_like_hidden_ones_hide_nothing():
     assert [b.text for b in blocks(page)] == ["One.", "Two.", "Three.", "Four."]
 
 
+@pytest.mark.parametrize("start", ['<body class="has-sidebar">', '<body><div class="content-sidebar-wrap">', '<body><div class="has-comments">'])
+def test_names_around_a_whole_page_do_not_hide_its_article(start):
+    page = (f'<html>{start}<nav><a href="/">Home</a></nav><article><h1>A title</h1><p>First line of the text.</p><p>Second one.</p></article>'
+            '<div class="sidebar"><h3>Popular</h3><li><a href="/x">Other page</a></li></div><footer>&copy; us</footer></body></html>')
+    assert extraction.default_tagger().main_text(page) == "A title\nFirst line of the text.\nSecond one."
+
+
 def test_vector_search_equals_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (300, 6))
