@@ -19,6 +19,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
     """Write one batch's rows of a table; a retried batch replaces its own earlier attempt."""
     df.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")

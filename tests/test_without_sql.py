@@ -320,15 +320,17 @@ def test_export_without_cities_fails_and_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-@pytest.fixture(scope="module", params=["parts", "ingested"])
+@pytest.fixture(scope="module", params=["file", "parts", "ingested"])
 def folder_table(request, spark, sf0001, tmp_path_factory):
-    """The tables of a folder with the statements as several part files, or as ingest stores them."""
+    """The tables of a folder with the statements as one file, as several part files, or as ingest stores them."""
     root = tmp_path_factory.mktemp(request.param)
     for name in os.listdir(sf0001):
         if name != "kg_statements.parquet":
             (root / name).symlink_to(os.path.join(sf0001, name))
     rows = statements(spark, sf0001)
-    if request.param == "parts":
+    if request.param == "file":
+        (root / "kg_statements.parquet").symlink_to(os.path.join(sf0001, "kg_statements.parquet"))
+    elif request.param == "parts":
         rows.repartition(3).write.parquet(str(root / "kg_statements.parquet"))
     else:
         jobs.ingest(spark, rows, str(root))
