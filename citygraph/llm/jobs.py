@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygraph.llm import exact_dedup, extraction, mixing, near_copies as near_copy_join, packing, passages, quality, url_trust, vector_search
+from citygraph.llm import byte_pairs, exact_dedup, extraction, mixing, near_copies as near_copy_join, packing, passages, quality, url_trust, vector_search
 from citygraph.llm.url_trust import Rule
 from citygraph.sources.tables import table_path
 
@@ -65,3 +65,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document: 85 % common runs of four words."""
     return near_copy_join.near_copies(table(spark, root, "documents"), shingle_words=4, percent=85)
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of every document, with digests of their ids and of the text decoded from them."""
+    tokens = byte_pairs.encode(table(spark, root, "documents"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    counted = tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode(counted).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
