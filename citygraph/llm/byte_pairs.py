@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 VOCABULARY = "byte_bpe_50k.json"
 SHORT = 256
 # Parts of texts whose ids each worker remembers, and the length up to which it does.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 250_000, 64
 CHUNK_BYTES = 8_000_000
 # Ranks hold the length of a pair's first part in their low half.
 _NEVER, _FIRST = 1 << 60, (1 << 32) - 1
@@ -44,28 +44,29 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _read(path: str) -> tuple[list, dict[bytes, int], dict[str, int]]:
+    """The pairs of a vocabulary file in order of rank, the ids of its tokens, and those of its control strings."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    letters, model = _byte_of_letter(), content["model"]
+    as_bytes = lambda token: bytes(letters[c] for c in token)
+    pairs = [tuple(map(as_bytes, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
+    return pairs, {as_bytes(t): i for t, i in model["vocab"].items() if i not in added.values()}, added
+
+
 class BytePairs:
+    """Encodes texts with a vocabulary file of byte-level pairs."""
+
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        letters = _byte_of_letter()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
-        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        tokenizer = Tokenizer.from_file(path)
-        added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
+        pairs, tokens, self.added = _read(path)
         # By a pair's joined bytes, its rank, with the length of its first part in the low half: no other split is a pair.
-        self.pairs = {as_bytes(a + b): rank << 32 | len(as_bytes(a)) for rank, (a, b) in enumerate(merges)}
-        if len(self.pairs) < len(merges):
+        self.pairs = {first + second: rank << 32 | len(first) for rank, (first, second) in enumerate(pairs)}
+        if len(self.pairs) < len(pairs):
             raise ValueError(f"two pairs of {path} give the same token")
-        vocabulary = {as_bytes(t): i for t, i in model["vocab"].items() if i not in added}
-        self.ids = {token: i.to_bytes(4, "little") for token, i in vocabulary.items()}
-        self.added = {t: i for i, t in added.items()}
+        self.ids = {token: i.to_bytes(4, "little") for token, i in tokens.items()}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
-        self.tokens = [b""] * (1 + max([*vocabulary.values(), *added]))
-        for token, i in vocabulary.items():
-            self.tokens[i] = token
-        for i, token in added.items():
-            self.tokens[i] = token.encode()
+        tokenizer = Tokenizer.from_file(path)
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.after_space = lru_cache(REMEMBERED)(lambda part: self._part(" " + part))
         self.word = lru_cache(REMEMBERED)(self._word)
@@ -79,17 +80,9 @@ class BytePairs:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
         if not self.added or not self.added_pattern.search(text):
             return self._plain(text)
-        return b"".join(self._id(self.added[part]) if part in self.added else self._plain(part)
+        return b"".join(self.added[part].to_bytes(4, "little") if part in self.added else self._plain(part)
                         for part in self.added_pattern.split(text))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
-
-    @staticmethod
-    def _id(number: int) -> bytes:
-        return number.to_bytes(4, "little")
-
     def _plain(self, text: str) -> bytes:
         first, *parts = _NEW_WORD.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
         if parts and len(max(parts, key=len)) > REMEMBERED_LENGTH:
@@ -150,6 +143,22 @@ class BytePairs:
         return [i for i in range(size + 1) if not gone[i]]
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token of a vocabulary file, by id."""
+    _, tokens, added = _read(path)
+    every = [(i, token) for token, i in tokens.items()] + [(i, token.encode()) for token, i in added.items()]
+    found = [b""] * (1 + max(i for i, _ in every))
+    for i, token in every:
+        found[i] = token
+    return found
+
+
+def decoded(ids: list[int], tokens: list[bytes]) -> str:
+    """The text of some ids; bytes that aren't UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 def _replace(column: str, values: Callable[[list], Iterator[tuple[int, pa.Array]]]):
     """A task function that puts other values in the place of a column, some rows at a time."""
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +210,8 @@ def decode(tokens: DataFrame, path: str | None = None) -> DataFrame:
     path = vocabulary(path)
 
     def texts(ids: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-        pairs = BytePairs.of(path)
-        for end, found in _runs(ids, lambda i: pairs.decode(i.values.to_numpy().tolist() if i.is_valid else []).encode()):
+        tokens = token_bytes(path)
+        for end, found in _runs(ids, lambda i: decoded(i.values.to_numpy().tolist() if i.is_valid else [], tokens).encode()):
             yield end, pa.array(found, pa.binary()).cast(pa.string())
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" if f.name != "ids" else "ids string" for f in tokens.schema]
