@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygraph.llm import byte_pairs, exact_dedup, extraction, mixing, near_copies as near_copy_join, packing, passages, quality, url_trust, vector_search
+from citygraph.llm import byte_pairs, exact_dedup, extraction, mixing, near_copies as near_copy_join, packing, passages, quality, spelling, url_trust, vector_search, whitening
 from citygraph.llm.url_trust import Rule
 from citygraph.sources.tables import table_path
 
@@ -73,3 +73,13 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     counted = tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
     return byte_pairs.decode(counted).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the four leading axes of the distinct ones, in units of the standard deviation."""
+    return whitening.whitened(table(spark, root, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The more frequent word that each word of the documents is likely a misspelling or variant of."""
+    return spelling.variants(spelling.spelled_words(table(spark, root, "documents")))
