@@ -4,6 +4,7 @@ and laws over the whole test tables."""
 from __future__ import annotations
 
 import collections
+import datetime
 import json
 import math
 import os
@@ -13,12 +14,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from citygraph import functions as fn
+from citygraph import schemas
 from citygraph.operators import graph as gop
+from citygraph.operators import reports as reports_op
+from citygraph.operators.edits import statement_periods
 from citygraph.plans import documents, graph, jobs, quality, reports, snapshots, streams
 from citygraph.session import local_path
 from citygraph.sources.replies import read_reply_folder
 from citygraph.sources.snapshots import SnapshotStore
-from citygraph.sources.tables import statements
+from citygraph.sources.tables import read_table, statements
+from citygraph.streaming.gazetteer import Gazetteer, edit_stream
+from citygraph.streaming.state import StateTable, hashed
 
 
 def duck(root: str, sql: str):
@@ -246,34 +252,61 @@ def test_refresh_writes_documents_and_a_published_manifest(spark, sf001):
 
 
 def test_stream_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
-    from citygraph.streaming import gazetteer as sg
-
     src = tmp_path / "incoming"
-    st = spark.read.parquet(os.path.join(sf001, "kg_statements.parquet"))
-    # Five files arrive; the first run stops after two batches, the second run takes the rest.
-    st.repartition(5).write.parquet(str(src))
-    out, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    langs = ["en", "de", "fr", "ja"]
-    stream = sg.statement_stream(spark, str(src), max_files_per_trigger=1)
-    calls = []
+    log = read_table(spark, sf001, "statement_log")
+    # Five files arrive in no order; the first run stops after two batches, the second run takes the rest.
+    log.repartition(5).write.parquet(str(src))
+    langs, calls = ["en", "de", "fr", "ja"], []
+    gazetteer = Gazetteer(spark, str(tmp_path / "state"), langs, compact_every=2, buckets=4)
 
     def handle(batch, epoch):
         calls.append(epoch)
-        sg.apply_batch(spark, batch, epoch, out, langs, compact_every=2)
+        gazetteer.apply(batch, epoch)
 
-    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt) \
-        .trigger(processingTime="0 seconds").start()
+    stream = edit_stream(spark, str(src), max_files_per_trigger=1)
+    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", str(tmp_path / "ckpt")).start()
     while len(calls) < 2:
         q.awaitTermination(0.2)
     q.stop()
-    sg.run_gazetteer(spark, sg.statement_stream(spark, str(src), max_files_per_trigger=1), out, langs, ckpt,
-                     compact_every=2)
-    got = sorted(tuple(r) for r in sg.current_rows(spark, out).collect())
-    expected = sorted(tuple(r) for r in gop.extract_cities(st, langs).collect())
-    assert got == expected
-    cov = {r["language"]: tuple(r)[1:] for r in sg.coverage_from(spark, out).collect()}
-    from citygraph.operators.reports import coverage
-    assert cov == {r["language"]: tuple(r)[1:] for r in coverage(gop.extract_cities(st, langs)).collect()}
+    again = Gazetteer(spark, str(tmp_path / "state"), langs, compact_every=2, buckets=4)
+    again.run(edit_stream(spark, str(src), max_files_per_trigger=1), str(tmp_path / "ckpt"))
+    held = statement_periods(log).where("valid_to IS NULL")
+    expected = gop.extract_cities(held, langs)
+    assert sorted(map(str, again.current().collect())) == sorted(map(str, expected.collect()))
+    assert sorted(map(str, again.coverage().collect())) == sorted(map(str, reports_op.coverage(expected).collect()))
+
+
+def test_withdrawn_statements_give_way_to_the_next_best(spark, tmp_path):
+    # Made-up edits of one city and its country, one batch each; time is the third value.
+    c, land = "http://x/Q1", "http://x/Q2"
+    batches = [
+        [("add", 1, c, "P31", "Q515", None), ("add", 1, c, "P625", "Point(1 2)", None), ("add", 1, c, "label", "Aa", "en"), ("add", 1, c, "label", "Bb", "en"),
+         ("add", 1, c, "P17", land, None), ("add", 1, land, "label", "Land", "en"), ("add", 1, c, "P1082", "5", None)],
+        [("withdraw", 2, c, "label", "Bb", "en"), ("withdraw", 2, c, "P1082", "7", None)],
+        [("withdraw", 5, land, "label", "Land", "en"), ("drop", 9, c, "P625", "Point(1 2)", None)],
+        [("add", 4, land, "label", "Land", "en")],
+        [("withdraw", 6, c, "P625", "Point(1 2)", None)],
+        [("add", 7, c, "P625", "Point(1 2)", None), ("add", 8, land, "label", "New", "en")],
+    ]
+    gazetteer, seen, arrival = Gazetteer(spark, str(tmp_path / "state"), ["en"], compact_every=2, buckets=2), [], 0
+    for epoch, edits in enumerate(batches):
+        rows = [(arrival + i, *e[:1], *e[2:], datetime.datetime(2026, 1, e[1])) for i, e in enumerate(edits)]
+        arrival += len(rows)
+        for _ in range(2):  # a batch that is run again changes nothing
+            gazetteer.apply(spark.createDataFrame(rows, schemas.EDITS), epoch)
+        seen.append([(r["city_name"], r["country"], r["population"]) for r in gazetteer.current().collect()])
+    assert seen == [[("Bb", "Land", 5)], [("Aa", "Land", 5)], [("Aa", None, 5)], [("Aa", None, 5)], [], [("Aa", "New", 5)]]
+
+
+def test_batches_read_only_the_buckets_of_their_keys(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path / "t"), "id string, n bigint", hashed("id"))
+    table.write(spark.range(5000).selectExpr("CAST(id AS string) AS id", "id AS n"), 0)
+    some = table.read(keys=spark.createDataFrame([("7",), ("none",)], "id string"))
+    assert [r["n"] for r in some.collect()] == [7]
+    read = {r[0] for r in some.select(F.input_file_name()).collect()}
+    assert len(read) == 1 and len(table.read().select(F.input_file_name()).distinct().collect()) > 10
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan or "PartitionFilters: [isnotnull(bucket" in plan
 
 
 def test_publish_moves_tags_and_keeps_absent_languages(spark, sf001):
