@@ -7,13 +7,17 @@ table parts. Scripts, styles, comments and other content that is never shown giv
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
 _HIDDEN = "script|style|noscript|template|textarea|title|iframe|svg|select|object"
+# The rest of a tag, with ">" and "<" only inside quotes; a quote may also stay open. Nothing is read twice, so
+# broken markup takes no longer than any other.
+_REST = r"(?:(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^<>]*+>)"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*/>|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*>"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^<>]*+(?<=/)>|<(?P<hidden>{_HIDDEN})(?=[\s/>]){_REST}.*?(?:</(?P=hidden)\s*+>|\Z)|<[!?][^<>]*+>"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<rest>{_REST})", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"([a-z])([A-Z])")
@@ -47,6 +51,7 @@ def blocks(html: str) -> list[Block]:
     as single spaces), the characters of it inside links, and all tags and names it stands in."""
     found: list[Block] = []
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, link_from, end = 0, -1, 0
 
@@ -73,16 +78,18 @@ def blocks(html: str) -> list[Block]:
         if tag in _BLOCKS:
             close_block()
             if match["close"]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == tag:
-                        del stack[depth:]
+                while opened[tag]:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == tag:
                         break
                 continue
             closes = _CLOSED_BY.get(tag, ())
             while stack[-1][0] == "p" or stack[-1][0] in closes:
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             if tag not in _EMPTY:
                 stack.append((tag, stack[-1][1] | _context(tag, match["rest"])))
+                opened[tag] += 1
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":
