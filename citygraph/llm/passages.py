@@ -58,6 +58,9 @@ def _candidates(chunk: Chunk, anchored: pa.ListArray, window: int) -> tuple[np.n
     ``anchored`` lists, for each row of the chunk, the word numbers of its repeated anchors."""
     sizes = anchored.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     low, at = np.repeat(chunk.starts[:-1], sizes), anchored.flatten().to_numpy()
+    # Rows that repeat an id share its anchors, which may lie behind the end of a shorter text.
+    inside = at < np.repeat(chunk.counts(), sizes)
+    low, at = low[inside], at[inside]
     opened = np.zeros(len(chunk.hashes) + 1, np.int64)
     np.add.at(opened, low + np.maximum(at - PERIOD + 1, 0), 1)
     np.add.at(opened, low + at + 1, -1)
@@ -119,7 +122,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A word goes if it is in a run of ``window`` words that also starts earlier: in a document with a smaller
     id, or before in the same document. Runs are judged on the given texts. Null and empty texts have no
-    words. Rows that repeat an id count as one document; a null id is neither compared nor changed. Other
+    words. Rows that repeat an id count as one document and don't make each other's words go; a null id is neither compared nor changed. Other
     columns are not read."""
     if window < PERIOD:
         raise ValueError(f"windows have at least {PERIOD} words")

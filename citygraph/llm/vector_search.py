@@ -53,6 +53,8 @@ def _search(k: int):
         if len(queries) and len(vectors):
             vectors = vectors.sort_values("vec_id", kind="stable")
             ids, width = vectors["vec_id"].to_numpy(np.int64), vectors["vector"].str.len().to_numpy()
+            # An id stored several times takes several of the best places, so as many more are looked up.
+            places = (k + 1) * int(np.unique(ids, return_counts=True)[1].max())
             for size, asked in queries.groupby(queries["vector"].str.len()):
                 same = width == size
                 if not same.any():
@@ -66,9 +68,10 @@ def _search(k: int):
                 matrix = np.ascontiguousarray(matrix)
                 lowest, highest = matrix.min(1), matrix.max(1)
                 for query_id, query in zip(asked["vec_id"].tolist(), wanted):
-                    found, scores = top_of_shard(query, matrix, lowest, highest, own, k + 1)
-                    rows += [(query_id, i, int(s)) for i, s in zip(found.tolist(), scores.tolist()) if i != query_id][:k]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+                    found, scores = top_of_shard(query, matrix, lowest, highest, own, places)
+                    rows += [(query_id, i, int(s)) for i, s in zip(found.tolist(), scores.tolist()) if i != query_id]
+        found = pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).sort_values(["score", "vec_id"], ascending=[False, True])
+        return found.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
     return search
 
 
@@ -87,7 +90,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, shard_rows: int =
     score``, ties to the smaller ``vec_id``.
 
     Both tables hold ``vec_id`` and ``vector``, an array of whole numbers; a query's own id is no
-    candidate, and only vectors of its length are. Ids are unique; no vectors give an empty result."""
+    candidate, and only vectors of its length are. Rows that repeat an id count as one vector, or as the best of
+    several; no vectors give an empty result."""
     spark = vectors.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, -(-vectors.count() // shard_rows))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -168,6 +169,13 @@ def test_elements_named_like_hidden_ones_hide_nothing():
     assert [b.text for b in blocks(page)] == ["One.", "Two.", "Three.", "Four."]
 
 
+@pytest.mark.parametrize("part", ["<a", "<a '", '<a "x', "<!", "<!--", "<script ", "<svg ", "<div></p>", "<a href='x'>", "<li>a", "<p title=x>y</b>"])
+def test_long_broken_pages_end_soon(part):
+    start = time.perf_counter()
+    blocks(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 10
+
+
 @pytest.mark.parametrize("start", ['<body class="has-sidebar">', '<body><div class="content-sidebar-wrap">', '<body><div class="has-comments">'])
 def test_names_around_a_whole_page_do_not_hide_its_article(start):
     page = (f'<html>{start}<nav><a href="/">Home</a></nav><article><h1>A title</h1><p>First line of the text.</p><p>Second one.</p></article>'
@@ -188,6 +196,32 @@ def test_vector_search_equals_all_products(spark):
         assert got == [(n + 1, i, scores[q, i]) for n, i in enumerate(best)]
 
 
+def test_repeated_vectors_count_once(spark):
+    rng = np.random.default_rng(9)
+    vectors = {i: rng.integers(-9, 9, 5) for i in range(60)}
+    rows = [(i, v.tolist()) for i, v in vectors.items() for _ in range(1 + 3 * (i % 7 == 0))]
+    frame = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>").repartition(4)
+    got = {}
+    for r in vector_search.top_k(frame.where("vec_id % 14 = 0"), frame, shard_rows=20).collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    for q in range(0, 60, 14):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in vectors.items() if i != q)[:10]
+        assert sorted(got[q]) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
+def test_repeated_ids_count_as_one_document(spark):
+    words = " ".join(f"w{i}" for i in range(400))
+    # Made-up rows: an id delivered twice, and an id with a long and a short text that each have a copy.
+    rows = [(1, words)] * 2 + [(2, words), (2, "a b c d e f"), (3, "a b c d e f"), (4, "other words of its own in here")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for parts in (1, 6):
+        near = near_copies.near_copies(docs.repartition(parts)).collect()
+        assert sorted((r["doc_id"], r["component_id"]) for r in near) == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+        kept = passages.without_repeats(docs.repartition(parts)).collect()
+        assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in kept) == [
+            (1, 400, 0), (1, 400, 0), (2, 6, 0), (2, 400, 400), (3, 6, 0), (4, 7, 0)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [1.0, float("nan")]), (2, None), (3, [0.5, None]), (4, [-0.5, 0.001]), (5, [float("inf"), 1.0])]
     got = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
