@@ -7,13 +7,13 @@ Subsets without elements say nothing and give no signature; a set with too many
 with another hashing, so the guarantee stays exact.
 
 Sets that share signatures are clustered, and each cluster is compared exactly, in pairs of blocks of
-bounded size. Equal sets are represented by one document throughout. No set goes through the driver."""
+bounded size that hold sets of similar sizes. Equal sets are represented by one document throughout. No set goes through the driver."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, exp, sqrt
+from math import ceil, exp, log, sqrt
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ from citygraph.session import checkpoint_root
 BLOCK_SETS, LEAST_SETS = 1_024, 64
 BLOCK_SHINGLES = 2_000_000
 _COLUMNS = 16_384
+_MEETINGS = "array<struct<cluster:bigint,block_1:int,block_2:int>>"
 
 
 @lru_cache(maxsize=8)
@@ -137,10 +138,10 @@ def _sign(size: int, percent: int):
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, shingles, sizes in shingle_sets(batch.column(3), size):
+            for rows, shingles, sizes in shingle_sets(batch.column(2), size):
                 found = [s.tobytes() for s in np.split(shingles, np.cumsum(sizes)[:-1])]
-                yield pa.RecordBatch.from_arrays([*(c[rows.start:rows.stop] for c in batch.columns[:3]), pa.array(found, pa.binary())],
-                                                 ["doc_id", "cluster", "blocks", "shingles"])
+                yield pa.RecordBatch.from_arrays([*(c[rows.start:rows.stop] for c in batch.columns[:2]), pa.array(found, pa.binary())],
+                                                 ["doc_id", "meetings", "shingles"])
     return sets
 
 
@@ -186,13 +187,39 @@ def _links(percent: int):
     return links
 
 
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, cluster, block_1, block_2``: the pairs of blocks in which each set of ``members(node, component, size,
+    least)`` is compared. Blocks divide a cluster by size, so a set only meets blocks that hold sets of similar size.
+
+    Sets are copied to each pair of blocks they meet in, so blocks are large, but a large cluster has enough of
+    them to keep all tasks busy."""
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A cluster's sizes in steps of 5 %: how many sets there are of each, and before it.
+    step = F.floor(F.log("size") / log(1.05)).cast("int").alias("step")
+    steps = members.groupBy("component", step).agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
+    whole = Window.partitionBy("component")
+    count, spread = F.sum("sets").over(whole), F.least(F.ceil(F.sum("sets").over(whole) / LEAST_SETS), F.lit(ceil(sqrt(tasks))))
+    steps = steps.select("component", "step", "sets", count.alias("all"), (F.sum("sets").over(whole.orderBy("step")) - F.col("sets")).alias("before"),
+                         F.greatest(F.ceil(count / BLOCK_SETS), spread, F.ceil(F.sum("shingles").over(whole) / BLOCK_SHINGLES)).alias("blocks"))
+    # Sets of one step are spread at random over the blocks that it fills.
+    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
+    block = F.floor((F.col("before") + chance * F.col("sets")) * F.col("blocks") / F.col("all")).cast("int")
+    key = F.struct("component", "step").alias("key")
+    placed = salted_lookup(members.select("node", "size", "least", "component", step).withColumn("key", key), steps.select(key, "sets", "all", "before", "blocks"), "key") \
+        .select("node", "size", "least", "component", block.alias("own")).checkpoint()
+    bounds = placed.groupBy("component", F.col("own").alias("other")).agg(F.min("least").alias("low"), F.max("size").alias("high"))
+    near = (F.lit(percent) * F.col("low") <= 100 * F.col("size")) & (F.lit(percent) * F.col("least") <= 100 * F.col("high"))
+    return salted_lookup(placed, bounds, "component").where(near).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), F.least("own", "other").alias("block_1"), F.greatest("own", "other").alias("block_2"))
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
     ``percent`` is about 80 or more. Two documents are linked if the shares of common among all distinct runs of ``shingle_words`` words
     (A-Z lower-cased; a shorter text is one run) reach ``percent`` %. ``component_id`` is the smallest id
-    that links lead to, the document's own included. Null and empty texts have no runs and no links. Ids
-    are unique; rows that repeat an id share one result each. Rows with a null id come back with a null
+    that links lead to, the document's own included. Null and empty texts have no runs and no links. Rows
+    that repeat an id count as one document with all their texts, and each gets a row with its own ``n_shingles``. Rows with a null id come back with a null
     component and are linked with nothing; other columns are not read."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -213,23 +240,17 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     tied = tied.join(same.withColumnRenamed("doc_id", "pivot"), "pivot", "left").select(F.col("doc_id").alias("a"), node("pivot").alias("b"))
     clusters = components(tied)
 
-    # Every cluster in blocks, every pair of blocks once. Sets are copied to each block they meet, so blocks are
-    # large, but a large cluster has enough pairs of blocks to keep all tasks busy.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.least(F.ceil(F.count("*") / LEAST_SETS), F.lit(ceil(sqrt(tasks))))
-    sized = clusters.join(info.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), spread, F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = salted_lookup(clusters, sized, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
-    sets = members.join(texts, "doc_id").select("doc_id", "cluster", "blocks", "text").mapInArrow(
-        _sets(shingle_words), "doc_id bigint, cluster bigint, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = sets.select("*", own.alias("own"), other.alias("other")).select(
-        "doc_id", "cluster", "shingles", F.least("own", "other").alias("block_1"), F.greatest("own", "other").alias("block_2"))
+    sizes = info.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("size"), F.min("n_shingles").alias("least"), F.count("*").alias("rows"))
+    meetings = _meetings(clusters.join(sizes, "node"), percent)
+    sets = meetings.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "block_1", "block_2")).alias("meetings")) \
+        .join(texts, "doc_id").select("doc_id", "meetings", "text").mapInArrow(_sets(shingle_words), f"doc_id bigint, meetings {_MEETINGS}, shingles binary")
+    pairs = sets.select("doc_id", "shingles", F.explode("meetings").alias("at")).select("doc_id", "shingles", "at.*")
     found = pairs.groupBy("cluster", "block_1", "block_2").applyInPandas(_links(percent), "a bigint, b bigint")
-    linked = components(found).withColumnRenamed("node", "doc_id")
+    # An id with several texts ties together what equals any of them.
+    several = sizes.where("rows > 1").select(F.col("node").alias("doc_id"))
+    linked = components(found.union(same.join(several, "doc_id", "left_semi"))).withColumnRenamed("node", "doc_id")
 
     through = same.select("doc_id", F.col("same").alias("node")).join(linked.withColumnRenamed("doc_id", "node"), "node", "left") \
         .select("doc_id", F.coalesce("component", "node").alias("component"))
-    known = through.union(linked.select("doc_id", "component"))
+    known = through.union(linked.select("doc_id", "component")).groupBy("doc_id").agg(F.min("component").alias("component"))
     return info.join(known, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
