@@ -19,6 +19,8 @@ DAMPING = 0.85
 # The summed change of all ranks between two checkpoints, of 1 in all, at which they count as settled.
 TOLERANCE = 1e-6
 ROUNDS_PER_CHECKPOINT = 4
+# The graph is much smaller than the pages and is dealt to as many tasks as its links need.
+LINKS_PER_TASK = 500_000
 
 
 class Rule(NamedTuple):
@@ -50,11 +52,11 @@ def _longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``source, target, links`` over different hosts: absolute links in ``pages(host, html)``, and a link
+    """``source, target, links`` over different hosts: links that name a host in ``pages(host, html)``, and a link
     each way between a host and the domain above it, as one owner runs both."""
-    linked = F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?(\w+://[^"'\s>]+)"""), 1))
-    links = pages.where(F.contains("html", F.lit("://"))).select(F.col("host").alias("source"), linked.alias("url")) \
-        .select("source", url_host(F.col("url")).alias("target"))
+    linked = F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?((?:\w+:)?//[^"'\s>]+)"""), 1))
+    links = pages.where(F.contains("html", F.lit("//"))).select(F.col("host").alias("source"), linked.alias("url")) \
+        .select("source", url_host(F.regexp_replace("url", "^//", "http://")).alias("target"))
     summed = links.where("source != target AND source != '' AND target != ''").groupBy("source", "target").agg(F.count("*").alias("links"))
     hosts = pages.select("host").union(summed.select("target")).distinct()
     above = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
@@ -75,21 +77,23 @@ def host_scores(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE
     edges = forward.union(backward)
     out = edges.groupBy("kind", "source").agg(F.sum("links").alias("all"))
     edges = edges.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("links") / F.col("all")).alias("share")).checkpoint()
+    tasks = 1 + edges.count() // LINKS_PER_TASK
+    edges = edges.coalesce(tasks)
     counts = F.explode(F.array(F.struct(F.lit("trust").alias("kind"), F.col("allowed").alias("pages")),
                                F.struct(F.lit("distrust").alias("kind"), F.col("blocked").alias("pages"))))
     counted = seeds.select("host", counts.alias("seed")).select("host", "seed.*").where("pages > 0")
     totals = counted.groupBy("kind").agg(F.sum("pages").alias("all"))
-    start = counted.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("all")).alias("rank")).checkpoint()
+    start = counted.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("pages") / F.col("all")).alias("rank")).coalesce(tasks).checkpoint()
     restart = start.select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank"))
     ranks, settled = start, False
     while not settled:
         before = ranks
         for _ in range(ROUNDS_PER_CHECKPOINT):
             moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("share") * F.col("rank") * DAMPING).alias("rank"))
-            ranks = moved.union(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        ranks = ranks.checkpoint()
+            ranks = moved.union(restart).coalesce(tasks).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.coalesce(tasks).checkpoint()
         change = ranks.select("kind", "host", "rank", F.lit(1).alias("hosts")).union(before.select("kind", "host", -F.col("rank"), F.lit(-1))) \
-            .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("hosts").alias("hosts"))
+            .coalesce(tasks).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("hosts").alias("hosts"))
         moving, reached = change.agg(F.coalesce(F.sum(F.abs("rank")), F.lit(0.0)), F.coalesce(F.sum("hosts"), F.lit(0))).first()
         settled = reached == 0 and moving < tolerance
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)

@@ -268,6 +268,39 @@ def test_urls_follow_the_longest_rule_and_the_links(spark):
         ("liked.io", "/a", None, "allow"), ("shady.io", "/b", None, "block"), ("", "", None, "allow"), ("", "", None, "allow")]
 
 
+def test_ranks_equal_plain_pagerank(spark):
+    rng = random.Random(12)
+    hosts = [f"h{i}" for i in range(60)]
+    links = {(a, b): rng.randint(1, 5) for a in hosts for b in rng.sample(hosts[:30] if rng.random() < .7 else hosts, rng.randint(0, 4)) if a != b}
+    seeds = [(h, rng.randint(0, 9), rng.randint(0, 4)) for h in rng.sample(hosts, 12)]
+
+    def walk(edges: dict, start: dict) -> dict:
+        total, out = sum(start.values()), {h: sum(n for (a, _), n in edges.items() if a == h) for h in hosts}
+        start = {h: n / total for h, n in start.items() if n}
+        ranks = dict(start)
+        for _ in range(300):
+            new = {h: 0.15 * r for h, r in start.items()}
+            for (a, b), n in edges.items():
+                if a in ranks:
+                    new[b] = new.get(b, 0) + 0.85 * ranks[a] * n / out[a]
+            ranks = new
+        return ranks
+
+    trust = walk(links, {h: a for h, a, _ in seeds})
+    distrust = walk({(b, a): n for (a, b), n in links.items()}, {h: b for h, _, b in seeds})
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in url_trust.host_scores(
+        spark.createDataFrame([(*k, n) for k, n in links.items()], "source string, target string, links bigint"),
+        spark.createDataFrame(seeds, "host string, allowed bigint, blocked bigint")).collect()}
+    assert got.keys() == trust.keys() | distrust.keys()
+    assert all(abs(t - trust.get(h, 0)) < 1e-5 and abs(d - distrust.get(h, 0)) < 1e-5 for h, (t, d) in got.items())
+
+
+def test_links_that_leave_out_the_scheme_count(spark):
+    pages = [("a.io", '<a href="//b.io/x">x</a><a href="https://B.io">y</a><a href="/z">z</a>'), ("c.io", None)]
+    got = url_trust.host_links(spark.createDataFrame(pages, "host string, html string")).collect()
+    assert [tuple(r) for r in got] == [("a.io", "b.io", 2)]
+
+
 def test_distrust_reaches_hosts_many_links_away(spark):
     # Made-up hosts in a chain of links that ends at a blocked one.
     pages = [(i, f"http://h{i}.io/", f'<a href="http://h{i - 1}.io/">x</a>') for i in range(1, 19)]
