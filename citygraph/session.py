@@ -7,6 +7,7 @@ the session and never replaced. Only a local session without one gets a fresh fo
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -56,6 +57,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that only finished steps used. It does so when the objects that stand for them
+    are collected as garbage, which on a driver with much free memory may otherwise come long after the disks are full."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def local_path(path: str) -> str:
     """A plain file-system path for a local ``file:`` URI, for small driver-side files."""
     return path[len("file:"):] if path.startswith("file:") else path
