@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from citygraph.llm.components import components
 from citygraph.llm.words import mix, shingle_sets, signed
 from citygraph.operators.joins import salted_lookup
-from citygraph.session import checkpoint_root
+from citygraph.session import checkpoint_root, release_shuffles
 
 BLOCK_SETS, LEAST_SETS = 1_024, 64
 BLOCK_SHINGLES = 2_000_000
@@ -239,6 +239,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     tied = tied.join(same, "doc_id", "left").select(node("doc_id"), "pivot")
     tied = tied.join(same.withColumnRenamed("doc_id", "pivot"), "pivot", "left").select(F.col("doc_id").alias("a"), node("pivot").alias("b"))
     clusters = components(tied)
+    release_shuffles(docs.sparkSession)
 
     sizes = info.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("size"), F.min("n_shingles").alias("least"), F.count("*").alias("rows"))
     meetings = _meetings(clusters.join(sizes, "node"), percent)
