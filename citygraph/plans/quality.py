@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygraph.operators import approx, edits, graph, hierarchy, names, quality
+from citygraph.operators import approx, edits, graph, hierarchy, names, places, quality
 from citygraph.sources.tables import languages, read_table, statements
 
 
@@ -65,6 +65,11 @@ def place_name_index(spark: SparkSession, root: str) -> DataFrame:
     return names.place_name_index(spark, statements(spark, root))
 
 
+def nearest_larger_city(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest more populous city of every city, to rank places for maps and catchment areas."""
+    return places.nearest_larger(graph.extract_cities(statements(spark, root), ["en"]))
+
+
 def approx_subjects_per_predicate(spark: SparkSession, root: str) -> DataFrame:
     return approx.subjects_per_predicate(statements(spark, root))
 
