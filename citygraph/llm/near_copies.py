@@ -135,11 +135,23 @@ def _sign(size: int, percent: int):
     return sign
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """Hashes without their lowest byte, as random numbers don't compress and sets are most of what is shuffled. Two
+    different shingles of two sets of 1,000 are still equal in one of 10**10 pairs of sets only."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 7, 8), np.uint8)
+    whole[:, 1:] = np.frombuffer(data, np.uint8).reshape(-1, 7)
+    return np.unique(whole.reshape(-1).view("<u8"))
+
+
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, shingles, sizes in shingle_sets(batch.column(2), size):
-                found = [s.tobytes() for s in np.split(shingles, np.cumsum(sizes)[:-1])]
+                found = [packed(s) for s in np.split(shingles, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([*(c[rows.start:rows.stop] for c in batch.columns[:2]), pa.array(found, pa.binary())],
                                                  ["doc_id", "meetings", "shingles"])
     return sets
@@ -168,7 +180,7 @@ def _links(percent: int):
     def links(block: pd.DataFrame) -> pd.DataFrame:
         """Links that connect what is similar in a pair of blocks: a spanning forest, not all pairs."""
         ids = block["doc_id"].to_numpy(np.int64)
-        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+        sets = [unpacked(s) for s in block["shingles"]]
         common, sizes = common_shingles(sets), np.array([len(s) for s in sets])
         similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
         root, found = list(range(len(ids))), []
