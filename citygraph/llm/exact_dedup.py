@@ -1,8 +1,9 @@
-"""Exact deduplication over an index of live digests guarded by a cuckoo filter.
+"""Exact deduplication over an index of live digests, a cuckoo filter whose slots hold the content too.
 
-A text is known by its SHA-256 digest. The index keeps, for every live digest, the document that
-stands for it and the number of its copies. A cuckoo filter of 16-bit fingerprints answers most
-lookups: a miss is certainly new, a hit is verified against the stored digests of that bucket.
+A text is known by its SHA-256 digest. Each digest has a short fingerprint in one of two buckets of the filter,
+and the same bucket stores the whole digest with the document that stands for it and the number of its copies.
+A lookup whose fingerprint is in neither bucket is certainly new and reads no stored digest; a hit is verified
+against the digest stored in that slot. There is no other way to a digest than through the filter.
 
 Copies are merged twice by the same index code: first inside each scan task, so that a text that
 makes up a third of the table leaves a task as one row, then over rows shuffled by digest.
@@ -11,6 +12,7 @@ makes up a third of the table leaves a task as one row, then over rows shuffled
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,16 +22,36 @@ from citygraph.operators.joins import salted_lookup
 from citygraph.session import checkpoint_root
 
 SLOTS = 4
-MAX_KICKS = 200
+MAX_KICKS = 50
 
 
-class CuckooFilter:
-    """A set of 16-bit fingerprints in buckets of four, each in one of two buckets. ``add`` returns
-    False when no room is found; the caller then builds a larger filter from its stored keys."""
+class Live:
+    """A live digest with its largest owner and the number of its copies."""
 
-    def __init__(self, buckets: int):
-        self.mask = (1 << max(0, buckets - 1).bit_length()) - 1
-        self.table: list[list[int]] = [[] for _ in range(self.mask + 1)]
+    __slots__ = ("digest", "owner", "copies")
+
+    def __init__(self, digest: bytes, owner: int | None, copies: int):
+        self.digest, self.owner, self.copies = digest, owner, copies
+
+
+class LiveDigests:
+    """The live digests of one task: ``prints[b][i]`` is the 16-bit fingerprint of ``content[b][i]``, in buckets
+    of four slots. When an insertion finds no room, all stored digests move to a larger filter."""
+
+    def __init__(self, buckets: int = 256):
+        self.size = self.verified = 0
+        self._clear(1 << max(0, buckets - 1).bit_length())
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __iter__(self) -> Iterator[Live]:
+        return (live for bucket in self.content for live in bucket)
+
+    def _clear(self, buckets: int) -> None:
+        self.mask = buckets - 1
+        self.prints: list[list[int]] = [[] for _ in range(buckets)]
+        self.content: list[list[Live]] = [[] for _ in range(buckets)]
 
     def _places(self, digest: bytes) -> tuple[int, int, int]:
         fingerprint = int.from_bytes(digest[:2], "little") or 1
@@ -39,74 +61,73 @@ class CuckooFilter:
     def _other(self, place: int, fingerprint: int) -> int:
         return place ^ (fingerprint * 0x5BD1E995 & self.mask)
 
-    def __contains__(self, digest: bytes) -> bool:
-        fingerprint, a, b = self._places(digest)
-        return fingerprint in self.table[a] or fingerprint in self.table[b]
-
-    def add(self, digest: bytes) -> bool:
-        fingerprint, a, b = self._places(digest)
-        for place in (a, b):
-            if len(self.table[place]) < SLOTS:
-                self.table[place].append(fingerprint)
-                return True
-        place = b
+    def _slot(self, digest: bytes) -> tuple[int, int] | None:
+        """Bucket and slot of a live digest. Stored digests are compared only where the fingerprint is equal."""
+        fingerprint, *places = self._places(digest)
+        for place in places:
+            if fingerprint in self.prints[place]:
+                for slot, (known, live) in enumerate(zip(self.prints[place], self.content[place])):
+                    if known == fingerprint:
+                        self.verified += 1
+                        if live.digest == digest:
+                            return place, slot
+        return None
+
+    def _put(self, live: Live) -> Live | None:
+        """Store a digest that is not live. Without room, the one that is left over comes back."""
+        fingerprint, first, place = self._places(live.digest)
+        if len(self.prints[first]) < SLOTS:
+            place = first
         for kick in range(MAX_KICKS):
-            bucket = self.table[place]
+            prints, content = self.prints[place], self.content[place]
+            if len(prints) < SLOTS:
+                prints.append(fingerprint)
+                content.append(live)
+                return None
             slot = kick % SLOTS
-            fingerprint, bucket[slot] = bucket[slot], fingerprint
+            fingerprint, prints[slot] = prints[slot], fingerprint
+            live, content[slot] = content[slot], live
             place = self._other(place, fingerprint)
-            if len(self.table[place]) < SLOTS:
-                self.table[place].append(fingerprint)
-                return True
-        return False
-
-    def remove(self, digest: bytes) -> None:
-        fingerprint, a, b = self._places(digest)
-        self.table[a if fingerprint in self.table[a] else b].remove(fingerprint)
-
+        return live
 
-class LiveDigests:
-    """The live digests of one task: filter in front, stored digests with their owner behind."""
-
-    def __init__(self, buckets: int = 256):
-        self.filter = CuckooFilter(buckets)
-        self.stored: dict[bytes, tuple[int | None, int]] = {}
-
-    def __len__(self) -> int:
-        return len(self.stored)
+    def _grow(self, left: Live) -> None:
+        stored, buckets = [*self, left], len(self.prints)
+        while True:
+            buckets *= 2
+            self._clear(buckets)
+            if all(self._put(live) is None for live in stored):
+                return
 
     def find(self, digest: bytes) -> tuple[int | None, int] | None:
-        """Owner and copies of a live digest, or None. A filter hit counts only if the digest is stored."""
-        return self.stored.get(digest) if digest in self.filter else None
+        """Owner and copies of a live digest, or None."""
+        at = self._slot(digest)
+        live = at and self.content[at[0]][at[1]]
+        return (live.owner, live.copies) if live else None
 
     def insert(self, digest: bytes, owner: int | None, copies: int = 1) -> None:
         """Add copies of a digest; the largest owner stands for all of them (null is smallest)."""
-        found = self.find(digest)
-        if found:
-            owner = max((x for x in (owner, found[0]) if x is not None), default=None)
-            self.stored[digest] = (owner, copies + found[1])
+        at = self._slot(digest)
+        if at:
+            live = self.content[at[0]][at[1]]
+            live.copies += copies
+            if live.owner is None or owner is not None and owner > live.owner:
+                live.owner = owner
             return
-        self.stored[digest] = (owner, copies)
-        if not self.filter.add(digest):
-            self._resize()
+        self.size += 1
+        left = self._put(Live(digest, owner, copies))
+        if left:
+            self._grow(left)
 
     def delete(self, digest: bytes) -> bool:
         """Forget a live digest. A digest that only shares a fingerprint with a live one stays out."""
-        if self.find(digest) is None:
+        at = self._slot(digest)
+        if at is None:
             return False
-        del self.stored[digest]
-        self.filter.remove(digest)
+        place, slot = at
+        del self.prints[place][slot], self.content[place][slot]
+        self.size -= 1
         return True
 
-    def _resize(self) -> None:
-        buckets = 2 * len(self.filter.table)
-        while True:
-            larger = CuckooFilter(buckets)
-            if all(map(larger.add, self.stored)):
-                self.filter = larger
-                return
-            buckets *= 2
-
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     live, schema = LiveDigests(), None
@@ -116,12 +137,11 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             live.insert(digest, owner, copies)
     if schema is None:
         return
-    items = list(live.stored.items())
-    for i in range(0, len(items), 50_000):
-        part = items[i:i + 50_000]
+    stored = iter(live)
+    while part := list(islice(stored, 50_000)):
         yield pa.RecordBatch.from_arrays(
-            [pa.array([d for d, _ in part], schema.types[0]), pa.array([o for _, (o, _) in part], pa.int64()),
-             pa.array([n for _, (_, n) in part], pa.int64())], ["digest", "keep_id", "copies"])
+            [pa.array([x.digest for x in part], schema.types[0]), pa.array([x.owner for x in part], pa.int64()),
+             pa.array([x.copies for x in part], pa.int64())], ["digest", "keep_id", "copies"])
 
 
 def exact_copies(docs: DataFrame) -> DataFrame:

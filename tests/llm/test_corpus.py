@@ -76,6 +76,20 @@ def test_live_digests_survive_insertion_deletion_and_growth():
     assert live.find(digests[1]) == (99, 3)
 
 
+def test_fingerprints_spare_most_lookups_of_new_digests():
+    live, digests = exact_dedup.LiveDigests(), [hashlib.sha256(i.to_bytes(4, "little")).digest() for i in range(20_000)]
+    for i, d in enumerate(digests[:10_000]):
+        live.insert(d, i)
+    live.verified = 0
+    assert not any(live.find(d) for d in digests[10_000:]) and live.verified < 20
+    assert all(live.find(d) == (i, 1) for i, d in enumerate(digests[:10_000]))
+    # A made-up digest with the fingerprint and the buckets of a live one is still told apart.
+    twin = digests[5][:16] + bytes(16)
+    assert live.find(twin) is None and not live.delete(twin)
+    live.insert(twin, 7)
+    assert live.delete(digests[5]) and live.find(twin) == (7, 1) and len(live) == 10_000
+
+
 def test_repeated_passages_equal_a_scan_of_all_windows(docs, texts):
     seen, want = set(), {}
     for i, t in sorted(ids(texts).items()):
