@@ -2,9 +2,10 @@
 
 Each component of a vector is a term. Vectors are dealt into shards, and a shard keeps one posting list
 per term: the values of that term in all its vectors. For a query, a term's value adds at least its lowest
-and at most its highest product within the shard. Terms whose ranges together can't lift a vector past
-the current k-th score are not essential: only the essential lists are traversed for every vector, and the
-others are probed in order of their range while a vector can still compete. Shard results are merged.
+and at most its highest product within the shard. Vectors are scored in blocks, and after each block the
+k-th best score so far is the threshold of the next. The terms with the smallest ranges are not essential as
+long as a vector at the low end of all other terms can't reach the threshold with them: only the essential lists
+are traversed for every vector, and the others are probed while a vector can still compete. Shard results are merged.
 
 Queries and shards meet in blocks of bounded size. Scores are sums of whole numbers, so they are exact."""
 
@@ -17,34 +18,43 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 2_048
+FIRST_BLOCK, PROBED_TERMS = 512, 8
 
 
 def top_of_shard(query: np.ndarray, postings: np.ndarray, lowest: np.ndarray, highest: np.ndarray, ids: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best ids of a shard and their scores, ties to smaller ids. ``postings[t]`` holds term
-    ``t`` of all vectors, in the order of ``ids``, which ascend."""
+                 k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``k`` best ids of a shard, their scores, ties to smaller ids, and how many postings were read.
+    ``postings[t]`` holds term ``t`` of all vectors, in the order of ``ids``, which ascend."""
     ends = np.stack([query * lowest, query * highest])
     least, most = ends.min(0), ends.max(0)
     order = np.argsort(least - most, kind="stable")
+    # What the terms from each place of the order on can add at most, and the score of a vector at the low end of those before.
     rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)
-    alive, scores = np.arange(len(ids)), np.zeros(len(ids), postings.dtype)
-    threshold = None
-    if len(ids) > k:
-        # Start from k vectors that look best on the widest terms; their full scores bound the k-th from below.
-        wide = order[:8]
-        sample = np.argpartition(-(query[wide] @ postings[wide]), k - 1)[:k]
-        threshold = (query @ postings[:, sample]).min()
-    step = 8
-    for at in range(0, len(order), step):
-        terms = order[at:at + step]
-        lists = postings[terms] if len(alive) == len(ids) else postings[np.ix_(terms, alive)]
-        scores = scores + query[terms] @ lists
-        if threshold is not None:
-            competes = scores + rest[min(at + step, len(order))] >= threshold
-            if not competes.all():
-                alive, scores = alive[competes], scores[competes]
-    best = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive][best], scores[best]
+    low_end = np.append(0, np.cumsum(least[order])) + rest
+    best, scores, read = np.empty(0, np.int64), np.empty(0, postings.dtype), 0
+    start, size = 0, FIRST_BLOCK
+    while start < len(ids):
+        alive = np.arange(start, min(start + size, len(ids)))
+        threshold = scores[-1] if len(best) == k else None
+        # The low end falls along the order, so the terms before the first place below the threshold are essential.
+        at = len(order) if threshold is None else int(np.count_nonzero(low_end >= threshold))
+        at = min(at, len(order))
+        found = query[order[:at]] @ postings[order[:at], start:start + size]
+        read += at * len(alive)
+        while threshold is not None:
+            competes = found + rest[at] >= threshold
+            alive, found = alive[competes], found[competes]
+            if at == len(order) or not len(alive):
+                break
+            terms = order[at:at + PROBED_TERMS]
+            found = found + query[terms] @ postings[np.ix_(terms, alive)]
+            read += len(terms) * len(alive)
+            at += len(terms)
+        best, scores = np.concatenate([best, alive]), np.concatenate([scores, found])
+        top = np.lexsort((ids[best], -scores))[:k]
+        best, scores = best[top], scores[top]
+        start, size = start + size, 2 * size
+    return ids[best], scores, read
 
 
 def _search(k: int):
@@ -68,7 +78,7 @@ def _search(k: int):
                 matrix = np.ascontiguousarray(matrix)
                 lowest, highest = matrix.min(1), matrix.max(1)
                 for query_id, query in zip(asked["vec_id"].tolist(), wanted):
-                    found, scores = top_of_shard(query, matrix, lowest, highest, own, places)
+                    found, scores, _ = top_of_shard(query, matrix, lowest, highest, own, places)
                     rows += [(query_id, i, int(s)) for i, s in zip(found.tolist(), scores.tolist()) if i != query_id]
         found = pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).sort_values(["score", "vec_id"], ascending=[False, True])
         return found.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)

@@ -210,6 +210,19 @@ def test_vector_search_equals_all_products(spark):
         assert got == [(n + 1, i, scores[q, i]) for n, i in enumerate(best)]
 
 
+def test_terms_that_are_not_essential_are_read_for_few_vectors():
+    rng = np.random.default_rng(5)
+    spread = np.array([400] * 4 + [6] * 28)
+    vectors = rng.integers(-spread, spread + 1, (9_000, 32))
+    vectors[rng.integers(0, 9_000, 300)] = vectors[17]
+    postings, ids = np.ascontiguousarray(vectors.T), np.arange(9_000) * 3
+    for query in (*vectors[:20], np.zeros(32, np.int64), -vectors[3]):
+        found, scores, read = vector_search.top_of_shard(query, postings, postings.min(1), postings.max(1), ids, 10)
+        want = np.lexsort((ids, -(vectors @ query)))[:10]
+        assert found.tolist() == ids[want].tolist() and scores.tolist() == (vectors @ query)[want].tolist()
+        assert read < vectors.size / 3 or not query.any()
+
+
 def test_repeated_vectors_count_once(spark):
     rng = np.random.default_rng(9)
     vectors = {i: rng.integers(-9, 9, 5) for i in range(60)}
@@ -334,6 +347,22 @@ def test_chats_read_back_as_written(spark):
     assert row["formatted"][start:start + length] == "<\\\\|end|> [\\INST] \\ <" and len(row["loss_spans"]) == 1
 
 
+def test_digests_of_chats_equal_those_of_their_turns(spark):
+    # Made-up chats: control strings, empty and null texts, a repeated turn, characters beyond 16 bits.
+    chats = {1: [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]")], 2: [("assistant", None), ("user", "")],
+             None: [("assistant", "a\n\U0001F600<|end|>"), ("system", "<\\\\|turn|>"), ("assistant", "$1 \\ x")], 3: [("user", "same")] * 2}
+    rows = [(c, i if c != 3 else 0, r, t, "own") for c, turns in chats.items() for i, (r, t) in enumerate(turns)]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, formatted string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    formatted = chat.format_chats(frame.withColumn("parts", chat.text_parts(F.col("text"))))
+    got = {r["conv_id"]: tuple(r)[1:5] for r in chat.digests(formatted).collect()}
+    for c, turns in chats.items():
+        loss = "".join(t or "" for r, t in turns if r == "assistant")
+        assert got.pop(c) == (len(turns), digest("".join(f"{r}\n{t or ''}\n" for r, t in turns)), len(loss), digest(loss))
+    assert not got
+    assert chat.digests(chat.format_chats(frame.limit(0).withColumn("parts", chat.text_parts(F.col("text"))))).count() == 0
+
+
 def test_attachments_become_placeholders_in_order(spark):
     parts = [("text", "see", None, None, None, None, None), ("image", None, "a.png", 57, 28, None, None), ("audio", None, "b.wav", None, None, 2.0, None)]
     row = chat.format_chats(spark.createDataFrame([(1, 0, "user", parts)], f"conv_id int, turn int, role string, parts array<{chat.PART}>")).first()
