@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygraph.operators import approx, edits, graph, hierarchy, names, places, quality
+from citygraph.operators import approx, edits, graph, hierarchy, levels, names, places, quality
 from citygraph.sources.tables import languages, read_table, statements
 
 
@@ -99,3 +99,8 @@ def region_name_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def country_consistency(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.country_consistency(statements(spark, root))
+
+
+def region_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The located-in graph in levels, so that totals can be rolled up region by region."""
+    return levels.region_levels(spark, statements(spark, root))

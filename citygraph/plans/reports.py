@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygraph.operators import graph, ordering, reports
+from citygraph.operators import alphabet, graph, ordering, reports
 from citygraph.sources.tables import languages, statements
 
 # Run time used when none is given, so that repeated runs of a job give the same text.
@@ -55,3 +55,8 @@ def top_cities_by_population(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_attributes(spark: SparkSession, root: str) -> DataFrame:
     return reports.missing_attributes(_cities(spark, root))
+
+
+def alphabetical_index(spark: SparkSession, root: str) -> DataFrame:
+    """The cities of every language in that language's own alphabetical order."""
+    return alphabet.alphabetical_index(spark, _cities(spark, root), languages(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygraph.operators import audits, graph, merge, reports
+from citygraph.operators import audits, edits, evidence, graph, merge, reports
 from citygraph.sources.snapshots import SnapshotStore, committed_rows, one_row_per_key
 from citygraph.sources.tables import languages, read_table, statements
 
@@ -97,3 +97,10 @@ def coverage_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     runs = read_table(spark, root, "snapshot_runs")
     clean = one_row_per_key(committed_rows(data, runs))
     return reports.coverage(clean, ("snapshot_id", "language"))
+
+
+def audit_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of every committed snapshot, marked by whether the graph gave it then, only earlier, or not at all."""
+    runs = read_table(spark, root, "snapshot_runs")
+    clean = one_row_per_key(committed_rows(read_table(spark, root, "city_snapshots"), runs))
+    return evidence.audit(clean, runs, edits.statement_periods(read_table(spark, root, "statement_log")))
