@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygraph.operators import approx, edits, graph, hierarchy, levels, names, places, quality
+from citygraph.operators import approx, edits, graph, hierarchy, levels, names, neighbours, places, quality
 from citygraph.sources.tables import languages, read_table, statements
 
 
@@ -104,3 +104,8 @@ def country_consistency(spark: SparkSession, root: str) -> DataFrame:
 def region_levels(spark: SparkSession, root: str) -> DataFrame:
     """The located-in graph in levels, so that totals can be rolled up region by region."""
     return levels.region_levels(spark, statements(spark, root))
+
+
+def misplaced_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities surrounded by cities of other countries, whose coordinate or country is likely wrong."""
+    return neighbours.misplaced_cities(statements(spark, root))
