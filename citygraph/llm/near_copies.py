@@ -11,14 +11,14 @@ bounded size that hold sets of similar sizes. Equal sets are represented by one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 from math import ceil, exp, log, sqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygraph.llm.components import components
@@ -29,6 +29,8 @@ from citygraph.session import checkpoint_root, release_shuffles
 BLOCK_SETS, LEAST_SETS = 1_024, 64
 BLOCK_SHINGLES = 2_000_000
 _COLUMNS = 16_384
+# Signatures and sets take more room than the texts. They are shuffled in so many parts, and the disks hold one part at a time.
+SIGNATURE_PARTS, SET_PARTS = 2, 4
 _MEETINGS = "array<struct<cluster:bigint,block_1:int,block_2:int>>"
 
 
@@ -112,15 +114,26 @@ def _describe(size: int):
     return describe
 
 
-def _sign(size: int, percent: int):
-    """Rows ``key, doc_id, pivot``: one per signature of a batch, with its smallest document, and one per
-    further document of it, already tied to that smallest one and spread by a key of its own."""
+def _in_parts(spark: SparkSession, parts: int, rows_of: Callable[[int], DataFrame]) -> DataFrame:
+    """The rows of ``rows_of(n)`` for every part ``n``. Each part is stored before the next begins, and its shuffle files are let go."""
+    stored = []
+    for n in range(parts):
+        stored.append(rows_of(n).checkpoint())
+        release_shuffles(spark)
+    return reduce(DataFrame.union, stored)
+
+
+def _sign(size: int, percent: int, part: int):
+    """Rows ``key, doc_id, pivot`` of the signatures that fall into ``part``: one per signature of a batch, with its smallest
+    document, and one per further document of it, already tied to that smallest one and spread by a key of its own."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             each = [(keys, ids[rows.start + owners]) for rows, shingles, sizes in shingle_sets(batch.column(1), size)
                     for keys, owners in [signatures(shingles, sizes, percent)]]
             keys, docs = map(np.concatenate, zip(*each))
+            mine = keys % np.uint64(SIGNATURE_PARTS) == part
+            keys, docs = keys[mine], docs[mine]
             order = np.lexsort((docs, keys))
             keys, docs = keys[order], docs[order]
             first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
@@ -130,8 +143,8 @@ def _sign(size: int, percent: int):
             key, doc = np.concatenate([keys[first], mix(tied[0].astype(np.uint64))]), np.concatenate([docs[first], tied[0]])
             pivot = pa.array(np.concatenate([docs[first], tied[1]]), mask=np.arange(len(key)) < first.sum())
             for at in range(0, len(key), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(key[part])), pa.array(doc[part]), pivot[part]], ["key", "doc_id", "pivot"])
+                piece = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(key[piece])), pa.array(doc[piece]), pivot[piece]], ["key", "doc_id", "pivot"])
     return sign
 
 
@@ -244,9 +257,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     same = salted_lookup(info.where("n_shingles > 0").select("doc_id", digest), equal.select(digest, "same"), "digest") \
         .where("doc_id != same").select("doc_id", "same").distinct().checkpoint()
 
-    signed_rows = texts.where("doc_id IS NOT NULL").mapInArrow(_sign(shingle_words, percent), "key bigint, doc_id bigint, pivot bigint")
-    pivot = F.coalesce("pivot", F.min("doc_id").over(Window.partitionBy("key")))
-    tied = signed_rows.select("doc_id", pivot.alias("pivot")).where("doc_id != pivot").distinct()
+    def ties(part: int) -> DataFrame:
+        signed_rows = texts.where("doc_id IS NOT NULL").mapInArrow(_sign(shingle_words, percent, part), "key bigint, doc_id bigint, pivot bigint")
+        pivot = F.coalesce("pivot", F.min("doc_id").over(Window.partitionBy("key")))
+        return signed_rows.select("doc_id", pivot.alias("pivot")).where("doc_id != pivot").distinct()
+
+    tied = _in_parts(docs.sparkSession, SIGNATURE_PARTS, ties)
     node = lambda name: F.coalesce("same", name).alias(name)
     tied = tied.join(same, "doc_id", "left").select(node("doc_id"), "pivot")
     tied = tied.join(same.withColumnRenamed("doc_id", "pivot"), "pivot", "left").select(F.col("doc_id").alias("a"), node("pivot").alias("b"))
@@ -254,11 +270,16 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     release_shuffles(docs.sparkSession)
 
     sizes = info.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("size"), F.min("n_shingles").alias("least"), F.count("*").alias("rows"))
-    meetings = _meetings(clusters.join(sizes, "node"), percent)
-    sets = meetings.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "block_1", "block_2")).alias("meetings")) \
-        .join(texts, "doc_id").select("doc_id", "meetings", "text").mapInArrow(_sets(shingle_words), f"doc_id bigint, meetings {_MEETINGS}, shingles binary")
-    pairs = sets.select("doc_id", "shingles", F.explode("meetings").alias("at")).select("doc_id", "shingles", "at.*")
-    found = pairs.groupBy("cluster", "block_1", "block_2").applyInPandas(_links(percent), "a bigint, b bigint")
+    meetings = _meetings(clusters.join(sizes, "node"), percent).checkpoint()
+
+    def links(part: int) -> DataFrame:
+        here = meetings.where(F.pmod(F.xxhash64("cluster", "block_1", "block_2"), F.lit(SET_PARTS)) == part)
+        sets = here.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "block_1", "block_2")).alias("meetings")) \
+            .join(texts, "doc_id").select("doc_id", "meetings", "text").mapInArrow(_sets(shingle_words), f"doc_id bigint, meetings {_MEETINGS}, shingles binary")
+        pairs = sets.select("doc_id", "shingles", F.explode("meetings").alias("at")).select("doc_id", "shingles", "at.*")
+        return pairs.groupBy("cluster", "block_1", "block_2").applyInPandas(_links(percent), "a bigint, b bigint")
+
+    found = _in_parts(docs.sparkSession, SET_PARTS, links)
     # An id with several texts ties together what equals any of them.
     several = sizes.where("rows > 1").select(F.col("node").alias("doc_id"))
     linked = components(found.union(same.join(several, "doc_id", "left_semi"))).withColumnRenamed("node", "doc_id")

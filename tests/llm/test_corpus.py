@@ -10,6 +10,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -392,3 +393,16 @@ def test_null_ids_and_empty_tables_have_results(spark, name):
     rows = [(None, "a b c", None, None, "x", None, None), (None, None, "s", "en", None, 1.0, "y"), (3, "a b c", "s", None, None, None, None)]
     assert OPERATORS[name](spark.createDataFrame(rows, DOCS)).count() == 3
     assert OPERATORS[name](spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_signatures_are_shuffled_in_parts_that_miss_none():
+    texts = [" ".join(f"w{(i * 31 + k) % 997}" for k in range(60)).encode() for i in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20), pa.int64()), pa.array(texts, pa.binary())], ["doc_id", "text"])
+    parts = []
+    for part in range(near_copies.SIGNATURE_PARTS):
+        rows = pa.Table.from_batches(near_copies._sign(5, 80, part)([batch])).to_pylist()
+        parts.append({r["key"] for r in rows if r["pivot"] is None})
+    shingles = [found for found in near_copies.shingle_sets(batch.column(1), 5)]
+    every = {k for _, sets, sizes in shingles for k in near_copies.signed(near_copies.signatures(sets, sizes, 80)[0]).tolist()}
+    assert set().union(*parts) == every and sum(map(len, parts)) == len(every)
+    assert max(map(len, parts)) < 0.6 * len(every)
