@@ -325,3 +325,17 @@ def test_country_codes_by_name(spark):
     cities = spark.createDataFrame(rows, "city_id string, language string, country string, country_code string")
     got = {r["city_id"]: r["country_code"] for r in with_country_codes(cities, st).collect()}
     assert got == {"Q1": None, "Q2": "NL", "Q3": "NL", "Q4": None, "Q5": "XX", "Q6": None, "Q7": None, "Q8": None}
+
+
+def test_a_document_is_written_line_by_line(spark, tmp_path):
+    from citygraph.plans.documents import export
+
+    rows = [(f"Q{i}", "a\nb", lang, 1.0, 2.0, None, None, None, i) for lang in ("en", "zh-hans") for i in range(300)]
+    cities = spark.createDataFrame(rows + rows[:1], schemas.CITY)
+    docs, _ = export(spark, cities, str(tmp_path / "out"))
+    lines = (tmp_path / "out" / "en_cities.json").read_text(encoding="utf-8").splitlines()
+    # No task needs to hold more than a record of the 301.
+    assert len(lines) == 301 and max(map(len, lines)) < 500
+    whole = {r["language"]: r for r in docops.document_rows(cities, "2026-04-08T14:30:00Z").collect()}
+    assert {r["language"]: r["body"] for r in docs.collect()} == {k: r["body"] for k, r in whole.items()}
+    assert "\n".join([*lines, ""]) == whole["en"]["body"] and whole["en"]["record_count"] == 301
