@@ -19,7 +19,7 @@ from citygraph.operators import graph as gop
 from citygraph.operators import reports as reports_op
 from citygraph.operators.edits import statement_periods
 from citygraph.plans import documents, graph, jobs, quality, reports, snapshots, streams
-from citygraph.session import local_path
+from citygraph.session import checkpoint_root, local_path
 from citygraph.sources.replies import read_reply_folder
 from citygraph.sources.snapshots import SnapshotStore
 from citygraph.sources.tables import read_table, statements
@@ -414,3 +414,13 @@ def test_jobs_read_ingested_statements_with_partition_pruning(spark, sf001, tmp_
         sorted(tuple(r) for r in g.extract_cities(statements(spark, sf001), langs).collect())
     plan = g.city_entities(ingested)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(predicate" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.refresh_snapshot, jobs.successive_refreshes])
+def test_refreshes_keep_no_uncompressed_copy_of_their_rows(spark, sf0001, job):
+    root = local_path(checkpoint_root(spark))
+    kept = lambda: sum(os.path.getsize(os.path.join(dp, f)) for dp, _, fs in os.walk(root) if "/rdd-" in dp for f in fs)
+    before = kept()
+    assert job(spark, sf0001).count() > 0
+    # What is left is a row per language and run; the city rows alone would take more than a megabyte.
+    assert kept() - before < 200_000
