@@ -339,3 +339,20 @@ def test_a_document_is_written_line_by_line(spark, tmp_path):
     whole = {r["language"]: r for r in docops.document_rows(cities, "2026-04-08T14:30:00Z").collect()}
     assert {r["language"]: r["body"] for r in docs.collect()} == {k: r["body"] for k, r in whole.items()}
     assert "\n".join([*lines, ""]) == whole["en"]["body"] and whole["en"]["record_count"] == 301
+
+
+def test_cities_with_the_same_links_share_one_lookup(spark, monkeypatch):
+    from citygraph.operators import graph
+
+    rows = [("Q1", "label", "Norge", "no"), ("Q1", "label", "Norway", "en"), ("Q2", "label", "Sweden", "en")]
+    for i in range(10, 60):
+        rows += [(f"Q{i}", "P31", "Q515", None), (f"Q{i}", "P625", "Point(1 2)", None), (f"Q{i}", "label", f"C{i}", "en"), (f"Q{i}", "P17", "Q1", None)]
+    # One city has two countries, and one has none with a label.
+    rows += [("Q10", "P17", "Q2", None), ("Q70", "P31", "Q515", None), ("Q70", "P625", "Point(1 2)", None), ("Q70", "label", "C70", "en"), ("Q70", "P17", "Q9", None)]
+    looked_up, lookup = [], graph.salted_lookup
+    monkeypatch.setattr(graph, "salted_lookup", lambda facts, *a, **k: looked_up.append(facts.count()) or lookup(facts, *a, **k))
+    cities = graph.extract_cities(spark.createDataFrame(rows, "subject string, predicate string, object string, lang string"), ["en", "no"])
+    found = {(r["city_id"], r["language"]): r["country"] for r in cities.collect()}
+    assert looked_up == [4]
+    assert found[("Q10", "en")] == "Sweden" and found[("Q10", "no")] == "Norge" and found[("Q70", "en")] is None
+    assert all(found[(f"Q{i}", "en")] == "Norway" and found[(f"Q{i}", "no")] == "Norge" for i in range(11, 60)) and len(found) == 102
