@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from citygraph import functions as fn
 from citygraph import schemas
 from citygraph.operators import graph as gop
+from citygraph.operators import merge
 from citygraph.operators import reports as reports_op
 from citygraph.operators.edits import statement_periods
 from citygraph.plans import documents, graph, jobs, quality, reports, snapshots, streams
@@ -240,6 +241,20 @@ def test_rerun_after_a_stop_gives_the_rows_of_one_clean_refresh(spark, sf001, tm
     assert {tuple(r)[1:] for r in again.collect()} == clean
 
 
+def test_refresh_keeps_merged_rows_in_the_snapshot_only(spark, sf0001, tmp_path, caplog):
+    root = local_path(spark.sparkContext.getCheckpointDir())
+    before = set(os.listdir(root))
+    with caplog.at_level("INFO", logger="citygraph.plans.jobs"):
+        jobs.refresh_snapshot(spark, sf0001, store_dir=str(tmp_path / "store"), documents=str(tmp_path / "documents"))
+    assert not [name for name in set(os.listdir(root)) - before if name.startswith("merged")]
+    store = SnapshotStore.over_tables(spark, sf0001, None)
+    fresh = spark.read.parquet(*(f"{root}/{name}" for name in set(os.listdir(root)) - before if name.startswith("fresh-")))
+    stats = merge.merge_stats(merge.in_scope(store.latest(), fresh), fresh).collect()
+    assert {r.getMessage() for r in caplog.records if r.getMessage().startswith("merge ")} == {
+        f"merge {r['language']}: existing {r['existing']}, new {r['new']}, total {r['total']}, added {r['added']}, "
+        f"updated {r['updated']}, retained {r['retained']}" for r in stats}
+
+
 def test_refresh_writes_documents_and_a_published_manifest(spark, sf001):
     written = jobs.refresh_snapshot(spark, sf001)
     n = written.first()["snapshot_id"]
