@@ -241,6 +241,13 @@ def test_rerun_after_a_stop_gives_the_rows_of_one_clean_refresh(spark, sf001, tm
     assert {tuple(r)[1:] for r in again.collect()} == clean
 
 
+def test_a_written_run_log_is_read_back_not_counted_again(spark, sf0001, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.write(spark.createDataFrame([("Q1", "A", "en", 1.0, 2.0, None, None, None, 3)], schemas.CITY), 1)
+    log = store.commit(1, datetime.datetime(2026, 1, 1))
+    assert [r["record_count"] for r in log.collect()] == [1] and all("/runs/" in name for name in log.inputFiles())
+
+
 def test_refresh_keeps_merged_rows_in_the_snapshot_only(spark, sf0001, tmp_path, caplog):
     root = local_path(spark.sparkContext.getCheckpointDir())
     before = set(os.listdir(root))
