@@ -3,7 +3,8 @@ predicate filters and column pruning at the scan."""
 
 from __future__ import annotations
 
-from citygraph.operators import graph
+from citygraph import schemas
+from citygraph.operators import alphabet, graph, reports
 from citygraph.sources.tables import languages, statements
 
 
@@ -11,6 +12,11 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_are_moved_as_rows_and_then_nested(spark, sf001):
+    text = plan_text(reports.nest_documents(spark.read.schema(schemas.CITY).parquet(f"{sf001}/city_snapshots.parquet")))
+    assert text.index("partial_collect_list") < text.index("Exchange")
+
+
 def test_extract_plan_stays_native(spark, sf001):
     df = graph.extract_cities(statements(spark, sf001), languages(spark, sf001))
     text = plan_text(df)
