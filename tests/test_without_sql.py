@@ -248,6 +248,15 @@ def test_a_written_run_log_is_read_back_not_counted_again(spark, sf0001, tmp_pat
     assert [r["record_count"] for r in log.collect()] == [1] and all("/runs/" in name for name in log.inputFiles())
 
 
+def test_a_single_part_that_was_written_folded_is_not_folded_again(spark, tmp_path):
+    largest = lambda rows: rows.groupBy("id").agg(F.max("n").alias("n"), F.max("epoch").alias("epoch"))
+    table = StateTable(spark, str(tmp_path / "state"), "id string, n bigint", hashed("id"), largest, folded=True)
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], "id string, n bigint"), 0)
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    table.write(spark.createDataFrame([("a", 3)], "id string, n bigint"), 1)
+    assert {tuple(r) for r in table.read().collect()} == {("a", 3, 1), ("b", 2, 0)}
+
+
 def test_refresh_keeps_merged_rows_in_the_snapshot_only(spark, sf0001, tmp_path, caplog):
     root = local_path(spark.sparkContext.getCheckpointDir())
     before = set(os.listdir(root))
