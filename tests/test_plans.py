@@ -17,6 +17,11 @@ def test_documents_are_moved_as_rows_and_then_nested(spark, sf001):
     assert text.index("partial_collect_list") < text.index("Exchange")
 
 
+def test_sort_keys_are_not_stored_with_the_index(spark, sf001):
+    cities = spark.read.schema(schemas.CITY).parquet(f"{sf001}/city_snapshots.parquet")
+    assert "_order" not in plan_text(alphabet.alphabetical_index(spark, cities, ["en", "sv"]))
+
+
 def test_extract_plan_stays_native(spark, sf001):
     df = graph.extract_cities(statements(spark, sf001), languages(spark, sf001))
     text = plan_text(df)
