@@ -282,6 +282,19 @@ def test_refresh_writes_documents_and_a_published_manifest(spark, sf001):
     assert all(v["published"] for v in manifest["languages"].values())
 
 
+def test_a_stream_writes_its_large_tables_without_another_shuffle(spark, tmp_path):
+    gazetteer = Gazetteer(spark, str(tmp_path / "state"), ["en"], buckets=4)
+    rows = spark.createDataFrame([(f"Q{n}", "A", "en", 1.0, 2.0, None, None, None, 3) for n in range(100)], schemas.CITY)
+    spark.sparkContext.setJobGroup("one-write", "")
+    gazetteer.rows.write(rows, 0)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker()
+    assert sum(len(jobs.getJobInfo(job).stageIds) for job in jobs.getJobIdsForGroup("one-write")) == 1
+    assert gazetteer.rows.of(0).count() == 100
+    gazetteer.rows.compact(0)
+    assert gazetteer.rows.read().count() == 100
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
     src = tmp_path / "incoming"
     log = read_table(spark, sf001, "statement_log")
