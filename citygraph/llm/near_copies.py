@@ -28,7 +28,7 @@ from citygraph.session import checkpoint_root, release_shuffles
 
 BLOCK_SETS, LEAST_SETS = 1_024, 64
 BLOCK_SHINGLES = 2_000_000
-_COLUMNS = 16_384
+_COLUMNS = 4_096
 # Signatures and sets take more room than the texts. They are shuffled in so many parts, and the disks hold one part at a time.
 SIGNATURE_PARTS, SET_PARTS = 2, 4
 _MEETINGS = "array<struct<cluster:bigint,block_1:int,block_2:int>>"
@@ -195,7 +195,6 @@ def _links(percent: int):
         ids = block["doc_id"].to_numpy(np.int64)
         sets = [unpacked(s) for s in block["shingles"]]
         common, sizes = common_shingles(sets), np.array([len(s) for s in sets])
-        similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
         root, found = list(range(len(ids))), []
 
         def find(i: int) -> int:
@@ -203,11 +202,14 @@ def _links(percent: int):
                 root[i] = i = root[root[i]]
             return i
 
-        for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(similar, 1)))):
-            a, b = find(i), find(j)
-            if a != b:
-                root[b] = a
-                found.append((ids[i], ids[j]))
+        # Set by set, as a list of all similar pairs would be far larger than the block.
+        for i in range(len(ids)):
+            shared = common[i, i + 1:]
+            for j in (np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared)) + i + 1).tolist():
+                a, b = find(i), find(j)
+                if a != b:
+                    root[b] = a
+                    found.append((ids[i], ids[j]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
     return links
 
